@@ -31,11 +31,13 @@ def category_visits(click_lines: DataFrame, rule_set: RuleSet, tz: str = "UTC",
 
     ``extra`` keeps further columns (for example ``ts_seconds`` or ``file_time``).
     """
-    keep = tuple(dict.fromkeys(("file_name", "byte_offset", *[c for c in extra if c in click_lines.columns])))
+    wanted = ("file_name", "byte_offset", *extra)
+    keep = tuple(dict.fromkeys(c for c in wanted if c in click_lines.columns))
     parsed = parse_clicks(click_lines, keep=keep)
     dated = with_day(with_host(parsed), "ts_raw", tz).where(F.col("host").isNotNull() & F.col("day").isNotNull())
     classified = attach_categories(dated, rule_set).where(F.col("category").isNotNull())
-    return classified.select(*VISIT_COLUMNS, *[c for c in extra if c not in VISIT_COLUMNS])
+    columns = [c for c in VISIT_COLUMNS if c in classified.columns]
+    return classified.select(*columns, *[c for c in extra if c not in VISIT_COLUMNS])
 
 
 def annotated_lines(click_lines: DataFrame, rule_set: RuleSet, tz: str = "UTC", keep: tuple[str, ...] = ("file_name", "byte_offset", "line")) -> DataFrame:
