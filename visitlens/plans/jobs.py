@@ -23,20 +23,13 @@ from visitlens.operators.visits import annotated_lines, category_visits
 from visitlens.plans.inputs import open_tables
 from visitlens.plans.reports import DEFAULT_MIN_DAYS, category_audience
 from visitlens.session import fresh_work_path
+from visitlens.sources.paths import path_exists
 from visitlens.sources.text_files import read_rule_file, scan_lines
 from visitlens.sources.tsv import read_pairs, read_tsv, write_lines, write_tsv
 
 log = logging.getLogger(__name__)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def _check_outputs_free(spark: SparkSession, *paths: str) -> None:
     for path in paths:
         if path_exists(spark, path):

@@ -3,11 +3,13 @@
 Jobs that must write (text outputs, stream checkpoints, incremental state)
 put their files under the folder the cluster names in ``spark.checkpoint.dir``.
 That folder is shared by all executors, so a lost executor never takes
-written state with it. The library never invents a machine-local folder.
+written state with it. Only a local-mode session may fall back to a
+temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +35,18 @@ def recommended_session(master: str = "local[*]", shuffle_partitions: int = 8, *
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    Only a local-mode session, whose executors share one machine, may fall
+    back to a new temporary folder; on a cluster an unset folder is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write need a folder shared by all executors"
+            )
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="visitlens-checkpoints-"))
     return root.rstrip("/")
 
 
