@@ -4,6 +4,8 @@ The click logs' collectors only ever recognised lower-case ``http://`` URLs,
 and took the host as the text between the second and third '/', dropping a
 ``:port`` suffix. That rule is kept exactly, because it defines which clicks
 count; ``parse_url`` would accept more URLs and split hosts differently.
+Only plain string functions are used (no regular expressions), so the host
+costs a few scans of the URL inside generated code.
 """
 
 from __future__ import annotations
@@ -11,22 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A URL has a host only if, after "http://" and any further slashes, some
-# character other than '/' follows.
-_HAS_HOST = r"^http:///*[^/]"
-# "A:B" followed by any number of colons, where A and B hold no colon and B is
-# not empty: the host is A. Anything else keeps the whole piece.
-_HOST_PORT = r"^([^:]*):[^:]+:*\z"
+_PREFIX = "http://"
 
 
 def http_host(url: Column) -> Column:
     """Host of an ``http://`` URL without its port; null when the URL has no usable host.
 
-    Nothing is lower-cased and '?', '#' and '@' are not delimiters, so
-    ``http://a.test?q=1`` gives ``a.test?q=1`` and ``http:///p`` gives ``''``.
+    The URL has a host only if, after ``http://`` and any further slashes,
+    some character other than '/' follows. The host piece is the text between
+    the second and third '/'. If that piece is ``A:B`` followed by any number
+    of colons, where A and B hold no colon and B is not empty, the host is A;
+    otherwise it is the whole piece. Nothing is lower-cased and '?', '#' and
+    '@' are not delimiters: ``http://a.test?q=1`` gives ``a.test?q=1`` and
+    ``http:///p`` gives ``''``.
     """
+    after_prefix = F.substring(url, len(_PREFIX) + 1, 1 << 30)
+    has_host = url.startswith(_PREFIX) & (F.ltrim(after_prefix, F.lit("/")) != "")
     piece = F.split_part(url, F.lit("/"), F.lit(3))
-    return F.when(url.rlike(_HAS_HOST), F.regexp_replace(piece, _HOST_PORT, "$1"))
+    core = F.rtrim(piece, F.lit(":"))
+    colons = F.length(core) - F.length(F.replace(core, F.lit(":"), F.lit("")))
+    host = F.when(colons == 1, F.substring_index(core, ":", 1)).otherwise(piece)
+    return F.when(has_host, host)
 
 
 def url_scheme(url: Column) -> Column:

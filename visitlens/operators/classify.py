@@ -3,9 +3,10 @@
 Two plans, chosen by the measured rule sizes in ``RuleSet``:
 
 * Inline (the normal case): exact rules are broadcast and joined on the
-  host; wildcard stems travel as one sorted array value and are tested with
-  ``instr`` on each row. Clicks are classified where they are read, with no
-  shuffle of the log, however skewed its hosts are.
+  host; the few wildcard stems become a literal ``CASE`` chain of ``instr``
+  tests in winner order, compiled into the generated code. Clicks are
+  classified where they are read, with no shuffle of the log, however
+  skewed its hosts are.
 * Shuffled (very large rule files): the exact join is left to the planner
   (sort-merge with adaptive skew splitting), and wildcards are matched on
   the distinct hosts by an equi-join of each host's substrings of the stem
@@ -20,14 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.functions.text import evaluate_once
 from visitlens.operators.rules import RuleSet, _wildcard_priority
 
 
-def _first_matching(host: Column, rules: Column) -> Column:
-    """The first rule of the winner-first array whose stem occurs in ``host``."""
-    return F.get(F.filter(rules, lambda r: F.instr(host, r["stem"]) > 0), 0)
-
-
 def _substring_matches(hosts: DataFrame, rule_set: RuleSet, host_col: str = "host") -> DataFrame:
     """``(host, stem, category)`` for every stem occurring in each distinct host, by equi-join.
 
@@ -87,14 +84,10 @@ def attach_wildcard(df: DataFrame, rule_set: RuleSet, host_col: str = "host", on
         applies = host.isNotNull()
         if only_if_null:
             applies = applies & F.col(only_if_null).isNull()
-        staged = df.withColumn("_wild_rules", rule_set.wildcard_array())
-        winner = F.when(applies, _first_matching(host, F.col("_wild_rules")))
-        return (
-            staged.withColumn("_wild", winner)
-            .withColumn("stem", F.col("_wild.stem"))
-            .withColumn("wildcard_category", F.col("_wild.category"))
-            .drop("_wild", "_wild_rules")
-        )
+        winner = F.when(applies, rule_set.first_wildcard(host))
+        kept = [c for c in df.columns if c not in ("stem", "wildcard_category")]
+        staged = evaluate_once(df.select(*kept), _wild=winner)
+        return staged.select(*kept, F.col("_wild.stem").alias("stem"), F.col("_wild.category").alias("wildcard_category"))
     winners = wildcard_winners(df.select(host_col), rule_set, host_col)
     joined = df.join(winners, host_col, "left")
     if only_if_null:
@@ -146,12 +139,11 @@ def wildcard_candidates(hosts: DataFrame, rule_set: RuleSet) -> DataFrame:
     The lists are bounded by the number of wildcard rules that occur inside one host.
     """
     if rule_set.inline_wildcards:
-        staged = hosts.select("host").withColumn("_wild_rules", rule_set.wildcard_array())
-        matches = F.filter("_wild_rules", lambda r: F.instr(F.col("host"), r["stem"]) > 0)
+        staged = hosts.select("host", rule_set.all_wildcards(F.col("host")).alias("_m"))
         return staged.select(
             "host",
-            F.transform(matches, lambda r: r["stem"]).alias("stems"),
-            F.transform(matches, lambda r: r["category"]).alias("categories"),
+            F.transform("_m", lambda r: r["stem"]).alias("stems"),
+            F.transform("_m", lambda r: r["category"]).alias("categories"),
         )
     found = _substring_matches(hosts, rule_set).select(
         "host", F.struct(_wildcard_priority(F.col("stem")).alias("priority"), "stem", "category").alias("r")

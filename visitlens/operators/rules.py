@@ -85,13 +85,24 @@ def _wildcard_priority(stem: Column) -> Column:
     return F.struct((-F.length(stem)).alias("neg_length"), stem.alias("stem"))
 
 
+def _winner_first(rules: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """(stem, category) pairs, longest stem first, ties by code point (binary UTF-8) order."""
+    return sorted(rules, key=lambda r: (-len(r[0]), r[0]))
+
+
 @dataclass
 class RuleSet:
-    """Resolved rules plus the measured sizes that decide how they are matched."""
+    """Resolved rules plus the measured sizes that decide how they are matched.
+
+    When there are at most ``WILDCARD_INLINE_LIMIT`` wildcard rules, they are
+    fetched once (a bounded handful of rows, like a broadcast) and turned into
+    literal expressions tested on each row inside generated code.
+    """
 
     resolved: DataFrame
     exact_count: int
     wildcard_count: int
+    wildcard_rules: list[tuple[str, str]] | None = None
 
     @classmethod
     def from_lines(cls, rule_lines: DataFrame) -> RuleSet:
@@ -100,7 +111,13 @@ class RuleSet:
             F.count_if(~F.col("is_wildcard")).alias("exact"), F.count_if(F.col("is_wildcard")).alias("wildcard")
         ).first()
         # Counts of parsed lines bound the resolved rules from above.
-        return cls(resolve_rules(rules), int(counts["exact"]), int(counts["wildcard"]))
+        exact_count, wildcard_count = int(counts["exact"]), int(counts["wildcard"])
+        resolved = resolve_rules(rules)
+        inline = None
+        if wildcard_count <= WILDCARD_INLINE_LIMIT:
+            rows = resolved.where(F.col("is_wildcard")).select("match_key", "category").collect()
+            inline = _winner_first([(r["match_key"], r["category"]) for r in rows])
+        return cls(resolved, exact_count, wildcard_count, inline)
 
     @property
     def broadcast_exact(self) -> bool:
@@ -108,7 +125,7 @@ class RuleSet:
 
     @property
     def inline_wildcards(self) -> bool:
-        return self.wildcard_count <= WILDCARD_INLINE_LIMIT
+        return self.wildcard_rules is not None
 
     def exact(self) -> DataFrame:
         """``(match_key, category)`` of the effective exact rules."""
@@ -118,14 +135,23 @@ class RuleSet:
         """``(stem, category)`` of the effective wildcard rules."""
         return self.resolved.where(F.col("is_wildcard")).select(F.col("match_key").alias("stem"), "category")
 
-    def wildcard_array(self) -> Column:
-        """All wildcard rules as one array value, winner-first, computed once per query.
-
-        It is a scalar subquery, so the (size-checked) array travels with the
-        tasks instead of being joined to every row.
-        """
-        ordered = self.wildcards().select(
-            F.struct(_wildcard_priority(F.col("stem")).alias("priority"), "stem", "category").alias("rule")
-        )
-        packed = ordered.agg(F.sort_array(F.collect_list("rule")).alias("rules"))
-        return packed.select(F.coalesce("rules", F.array().cast(packed.schema["rules"].dataType))).scalar()
+    def first_wildcard(self, host: Column) -> Column:
+        """``struct(stem, category)`` of the winning stem inside ``host``, else null (inline plan only)."""
+        found = None
+        for stem, category in self.wildcard_rules or []:
+            hit = F.instr(host, F.lit(stem)) > 0
+            value = F.struct(F.lit(stem).alias("stem"), F.lit(category).alias("category"))
+            found = F.when(hit, value) if found is None else found.when(hit, value)
+        if found is None:
+            return F.lit(None).cast("struct<stem:string,category:string>")
+        return found
+
+    def all_wildcards(self, host: Column) -> Column:
+        """Array of ``struct(stem, category)`` for every stem inside ``host``, winner first (inline plan only)."""
+        hits = [
+            F.when(F.instr(host, F.lit(stem)) > 0, F.struct(F.lit(stem).alias("stem"), F.lit(category).alias("category")))
+            for stem, category in self.wildcard_rules or []
+        ]
+        if not hits:
+            return F.array().cast("array<struct<stem:string,category:string>>")
+        return F.array_compact(F.array(*hits))

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from visitlens.operators.audience import TOTAL_KEY, count_by_key, count_users, habitual_users
-from visitlens.operators.parse import parse_clicks
+from visitlens.functions.text import evaluate_once
+from visitlens.operators.audience import TOTAL_KEY, count_by_key, habitual_users
+from visitlens.operators.classify import attach_categories
+from visitlens.operators.parse import parse_clicks, with_day, with_host
 from visitlens.operators.rules import RuleSet
 from visitlens.operators.visits import category_visits
 from visitlens.plans.inputs import open_tables
@@ -29,15 +32,40 @@ def category_audience(click_lines: DataFrame, rule_set: RuleSet, min_days: int =
     return category_audience_of_visits(category_visits(click_lines, rule_set, tz), min_days)
 
 
+def _user_marks(click_lines: DataFrame, rule_set: RuleSet, tz: str) -> DataFrame:
+    """Distinct ``(uid, category, day)`` over all parsed lines; category and day are null off visits.
+
+    Both the habitual audience (rows with a category) and the distinct-user
+    total (all rows) come from this one set, so the log is scanned and parsed
+    once and the single shuffle that builds it is reused by both branches.
+    """
+    parsed = with_day(with_host(parse_clicks(click_lines, keep=())), "ts_raw", tz)
+    classified = attach_categories(parsed, rule_set)
+    visit = F.col("host").isNotNull() & F.col("category").isNotNull() & F.col("day").isNotNull()
+    marks = classified.select(
+        "uid", F.when(visit, F.col("category")).alias("category"), F.when(visit, F.col("day")).alias("day")
+    ).distinct()
+    # A filter on a grouping key would be pushed below the distinct and make the
+    # two branches differ; testing a generated flag keeps the subtree shared.
+    return evaluate_once(marks, is_visit=F.col("category").isNotNull())
+
+
+def _audience_and_total(click_lines: DataFrame, rule_set: RuleSet, min_days: int, tz: str):
+    marks = _user_marks(click_lines, rule_set, tz)
+    audience = category_audience_of_visits(marks.where("is_visit"), min_days)
+    total = marks.agg(F.count_distinct("uid").cast("bigint").alias("users"))
+    return audience, total
+
+
 def audience_with_total(click_lines: DataFrame, rule_set: RuleSet, min_days: int = DEFAULT_MIN_DAYS, tz: str = "UTC") -> DataFrame:
     """Category audience plus an ``AllUIDCount`` row holding the distinct-user total.
 
     A category literally named ``AllUIDCount`` is added into that row, as the
     count merge would do.
     """
-    audience = category_audience(click_lines, rule_set, min_days, tz)
-    total = count_users(parse_clicks(click_lines, keep=())).select(F.lit(TOTAL_KEY).alias("category"), "users")
-    return audience.unionByName(total).groupBy("category").agg(F.sum("users").cast("bigint").alias("users"))
+    audience, total = _audience_and_total(click_lines, rule_set, min_days, tz)
+    rows = audience.unionByName(total.select(F.lit(TOTAL_KEY).alias("category"), "users"))
+    return rows.groupBy("category").agg(F.sum("users").cast("bigint").alias("users"))
 
 
 def classified_user_total(visits: DataFrame) -> DataFrame:
@@ -50,12 +78,22 @@ def classified_user_total(visits: DataFrame) -> DataFrame:
 def category_share(click_lines: DataFrame, rule_set: RuleSet, min_days: int = DEFAULT_MIN_DAYS, tz: str = "UTC") -> DataFrame:
     """Each category's habitual audience over all distinct users of the log.
 
-    The one-value total is a scalar subquery, not a join.
+    The audience rows and the one-row total come from one shared shuffle and
+    are unioned; the total is then spread over the few category rows with an
+    unpartitioned window (one row per category plus one).
     """
-    audience = category_audience(click_lines, rule_set, min_days, tz)
-    total = count_users(parse_clicks(click_lines, keep=())).select("users").scalar()
-    return audience.withColumn("total_users", total).withColumn(
-        "share", F.try_divide(F.col("users").cast("double"), F.col("total_users"))
+    audience, total = _audience_and_total(click_lines, rule_set, min_days, tz)
+    rows = (
+        audience.withColumn("_total", F.lit(False))
+        .unionByName(total.select(F.lit(None).cast("string").alias("category"), "users", F.lit(True).alias("_total")))
+        .groupBy("category", "_total")
+        .agg(F.sum("users").cast("bigint").alias("users"))
+    )
+    total_users = F.max(F.when(F.col("_total"), F.col("users"))).over(Window.partitionBy())
+    return (
+        rows.withColumn("total_users", total_users)
+        .where(~F.col("_total"))
+        .select("category", "users", "total_users", F.try_divide(F.col("users").cast("double"), F.col("total_users")).alias("share"))
     )
 
 

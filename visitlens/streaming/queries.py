@@ -24,6 +24,10 @@ from visitlens.plans.reports import DEFAULT_MIN_DAYS
 from visitlens.sources.paths import path_exists
 
 
+PAIRS_SCHEMA = "category string, uid string, batch_id bigint"
+WINDOW_SCHEMA = "window_start timestamp, category string, visits bigint, max_ts bigint, batch_id bigint"
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the ``batch_id`` partition of the table at ``path`` with ``df``."""
     (
@@ -84,11 +88,11 @@ class AudienceStream:
         return _start(day_counts, self.state_dir, process, "update", once)
 
     def audience_from_pairs(self, spark: SparkSession) -> DataFrame:
-        pairs = spark.read.parquet(self.pairs_path).select("category", "uid").distinct()
+        pairs = spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path).select("category", "uid").distinct()
         return count_by_key(pairs, "category", "users")
 
     def audience(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.audience_path)
+        return spark.read.schema("category string, users bigint").parquet(self.audience_path)
 
 
 @dataclass
@@ -116,7 +120,7 @@ class UserCountStream:
 
     def history(self, spark: SparkSession) -> DataFrame:
         """``(batch_id, users)`` after every batch."""
-        return spark.read.parquet(self.totals_path).select("batch_id", "users")
+        return spark.read.schema("users bigint, batch_id bigint").parquet(self.totals_path).select("batch_id", "users")
 
     def users(self, spark: SparkSession) -> DataFrame:
         """The latest total as one ``users`` row (0 before any batch)."""
@@ -186,7 +190,7 @@ class HourlyClicksStream:
     def _max_before(self, spark: SparkSession, batch_id: int):
         if not path_exists(spark, self.counts_path):
             return None
-        earlier = spark.read.parquet(self.counts_path).where(F.col("batch_id") < batch_id)
+        earlier = spark.read.schema(WINDOW_SCHEMA).parquet(self.counts_path).where(F.col("batch_id") < batch_id)
         return earlier.agg(F.max("max_ts")).first()[0]
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, once: bool = True) -> StreamingQuery:
@@ -226,9 +230,10 @@ class HourlyClicksStream:
 
     def windows(self, spark: SparkSession) -> DataFrame:
         """``(window_start, category, visits)`` over all kept visits so far."""
-        counts = spark.read.parquet(self.counts_path)
+        counts = spark.read.schema(WINDOW_SCHEMA).parquet(self.counts_path)
         return counts.groupBy("window_start", "category").agg(F.sum("visits").cast("bigint").alias("visits"))
 
     def emitted(self, spark: SparkSession) -> DataFrame:
         """Windows emitted as final, with the batch that closed them."""
-        return spark.read.parquet(self.emitted_path)
+        schema = "window_start timestamp, category string, visits bigint, batch_id bigint"
+        return spark.read.schema(schema).parquet(self.emitted_path)
