@@ -84,7 +84,7 @@ def attach_wildcard(df: DataFrame, rule_set: RuleSet, host_col: str = "host", on
         applies = host.isNotNull()
         if only_if_null:
             applies = applies & F.col(only_if_null).isNull()
-        winner = F.when(applies, rule_set.first_wildcard(host))
+        winner = F.when(applies, rule_set.first_wildcard(host_col))
         kept = [c for c in df.columns if c not in ("stem", "wildcard_category")]
         staged = evaluate_once(df.select(*kept), _wild=winner)
         return staged.select(*kept, F.col("_wild.stem").alias("stem"), F.col("_wild.category").alias("wildcard_category"))
@@ -139,7 +139,7 @@ def wildcard_candidates(hosts: DataFrame, rule_set: RuleSet) -> DataFrame:
     The lists are bounded by the number of wildcard rules that occur inside one host.
     """
     if rule_set.inline_wildcards:
-        staged = hosts.select("host", rule_set.all_wildcards(F.col("host")).alias("_m"))
+        staged = hosts.select("host", rule_set.all_wildcards("host").alias("_m"))
         return staged.select(
             "host",
             F.transform("_m", lambda r: r["stem"]).alias("stems"),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from visitlens.functions.text import strip_trailing_tabs, tab_fields
+from visitlens.functions.text import sql_identifier, sql_string, strip_trailing_tabs, tab_fields
 
 # Rules at most this many are broadcast for the exact-host join.
 EXACT_BROADCAST_LIMIT = 2_000_000
@@ -135,23 +135,31 @@ class RuleSet:
         """``(stem, category)`` of the effective wildcard rules."""
         return self.resolved.where(F.col("is_wildcard")).select(F.col("match_key").alias("stem"), "category")
 
-    def first_wildcard(self, host: Column) -> Column:
-        """``struct(stem, category)`` of the winning stem inside ``host``, else null (inline plan only)."""
-        found = None
-        for stem, category in self.wildcard_rules or []:
-            hit = F.instr(host, F.lit(stem)) > 0
-            value = F.struct(F.lit(stem).alias("stem"), F.lit(category).alias("category"))
-            found = F.when(hit, value) if found is None else found.when(hit, value)
-        if found is None:
+    def first_wildcard(self, host_col: str) -> Column:
+        """``struct(stem, category)`` of the winning stem inside the host, else null (inline plan only).
+
+        A ``CASE`` chain of ``instr`` tests in winner order, written as one SQL
+        expression so it is built in a single call and compiled into the
+        generated code.
+        """
+        host = sql_identifier(host_col)
+        branches = [
+            f"WHEN instr({host}, {sql_string(stem)}) > 0 "
+            f"THEN named_struct('stem', {sql_string(stem)}, 'category', {sql_string(category)})"
+            for stem, category in self.wildcard_rules or []
+        ]
+        if not branches:
             return F.lit(None).cast("struct<stem:string,category:string>")
-        return found
+        return F.expr("CASE " + " ".join(branches) + " END")
 
-    def all_wildcards(self, host: Column) -> Column:
-        """Array of ``struct(stem, category)`` for every stem inside ``host``, winner first (inline plan only)."""
+    def all_wildcards(self, host_col: str) -> Column:
+        """Array of ``struct(stem, category)`` for every stem inside the host, winner first (inline plan only)."""
+        host = sql_identifier(host_col)
         hits = [
-            F.when(F.instr(host, F.lit(stem)) > 0, F.struct(F.lit(stem).alias("stem"), F.lit(category).alias("category")))
+            f"IF(instr({host}, {sql_string(stem)}) > 0, "
+            f"named_struct('stem', {sql_string(stem)}, 'category', {sql_string(category)}), NULL)"
             for stem, category in self.wildcard_rules or []
         ]
         if not hits:
             return F.array().cast("array<struct<stem:string,category:string>>")
-        return F.array_compact(F.array(*hits))
+        return F.expr("array_compact(array(" + ", ".join(hits) + "))")

@@ -20,8 +20,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Declared column types of the three inputs. Reading with a declared schema
+# skips the footer-sampling job Spark would otherwise run to infer it.
+SCHEMAS = {
+    CLICK_LINES: "file_name string, byte_offset bigint, file_time timestamp, line string",
+    HOST_RULES: "line_no bigint, line string",
+    MERGE_LINES: "file_name string, line string",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    df = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
 
 
