@@ -4,8 +4,9 @@ The click logs' collectors only ever recognised lower-case ``http://`` URLs,
 and took the host as the text between the second and third '/', dropping a
 ``:port`` suffix. That rule is kept exactly, because it defines which clicks
 count; ``parse_url`` would accept more URLs and split hosts differently.
-Only plain string functions are used (no regular expressions), so the host
-costs a few scans of the URL inside generated code.
+Only plain string functions are used (no regular expressions), and they
+scan the URL only up to its third '/', so a 4,000-character URL costs no
+more than a short one.
 """
 
 from __future__ import annotations
@@ -27,12 +28,19 @@ def http_host(url: Column) -> Column:
     '@' are not delimiters: ``http://a.test?q=1`` gives ``a.test?q=1`` and
     ``http:///p`` gives ``''``.
     """
-    after_prefix = F.substring(url, len(_PREFIX) + 1, 1 << 30)
-    has_host = url.startswith(_PREFIX) & (F.ltrim(after_prefix, F.lit("/")) != "")
-    piece = F.split_part(url, F.lit("/"), F.lit(3))
+    # Usually the character after the prefix is already not '/'; only URLs with
+    # extra slashes pay for looking further.
+    next_char = F.substring(url, len(_PREFIX) + 1, 1)
+    rest_has_text = F.ltrim(F.substring(url, len(_PREFIX) + 1, 1 << 30), F.lit("/")) != ""
+    has_host = url.startswith(_PREFIX) & (
+        F.when(next_char == "", F.lit(False)).when(next_char != "/", F.lit(True)).otherwise(rest_has_text)
+    )
+    # Text between the second and third '/'; scans only up to the third '/'.
+    piece = F.substring_index(F.substring_index(url, "/", 3), "/", -1)
     core = F.rtrim(piece, F.lit(":"))
-    colons = F.length(core) - F.length(F.replace(core, F.lit(":"), F.lit("")))
-    host = F.when(colons == 1, F.substring_index(core, ":", 1)).otherwise(piece)
+    first = F.instr(core, ":")
+    second = F.instr(F.substring(core, first + 1, F.lit(1 << 30)), ":")
+    host = F.when((first > 0) & (second == 0), F.substring(core, F.lit(1), first - 1)).otherwise(piece)
     return F.when(has_host, host)
 
 
