@@ -21,8 +21,9 @@ from pyspark.sql.window import Window
 
 from visitlens.functions.text import sql_identifier, sql_string, strip_trailing_tabs, tab_fields
 
-# Rules at most this many are broadcast for the exact-host join.
-EXACT_BROADCAST_LIMIT = 2_000_000
+# Rules at most this many are broadcast for the exact-host join (a hash table of
+# a few tens of megabytes at typical host lengths).
+EXACT_BROADCAST_LIMIT = 500_000
 # Stems at most this many are tested inline on every click; beyond it, distinct
 # hosts are matched by an equi-join on their substrings.
 WILDCARD_INLINE_LIMIT = 256
