@@ -19,6 +19,9 @@ from visitlens.plans.inputs import open_tables
 from visitlens.plans.reports import category_audience
 
 NAME_TOKEN = "urldatav2"
+DUPLICATE_SALTS = 64
+# Repeated-text hashes at most this many (8 bytes each) are broadcast.
+REPEATED_HASH_BROADCAST_LIMIT = 4_000_000
 
 
 def named_file_rows(click_lines: DataFrame, token: str = NAME_TOKEN) -> DataFrame:
@@ -59,20 +62,41 @@ def url_scheme_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_click_lines(click_lines: DataFrame) -> DataFrame:
+def duplicate_click_lines(click_lines: DataFrame, salts: int = DUPLICATE_SALTS) -> DataFrame:
     """``(line, copies, files, same_offset)`` for line texts held by two or more rows.
 
-    The rows are clustered once by ``(line, file_name)``; counting per
-    position and per file then needs no further shuffle, and only one small
-    row per (text, file) moves again to sum per text. Clustering by the file
-    as well as the text keeps a very common text (the empty line) spread over
-    as many tasks as there are files holding it.
+    First, 64-bit hashes of the texts are counted (eight bytes per row cross
+    the shuffle, pre-aggregated per task) and only rows whose hash occurs at
+    least twice go on; a collision can only let a unique text through, never
+    drop a repeated one, and the exact grouping below removes it again. The
+    set of repeated hashes is broadcast when its measured size allows.
+
+    The remaining rows are clustered once by ``(line, file_name, salt)``,
+    where the salt is a hash of the byte offset: all copies of one position
+    meet in one task, and a very common text in one file (the empty line, an
+    error page) is spread over ``salts`` tasks instead of one. Counting per
+    position and per (text, file, salt) needs no further shuffle; only those
+    small partial rows move again, per (text, file) and then per text.
     """
-    clustered = click_lines.select("line", "file_name", "byte_offset").repartition("line", "file_name")
-    positions = clustered.groupBy("line", "file_name", "byte_offset").agg(F.count(F.lit(1)).alias("_n"))
-    per_file = positions.groupBy("line", "file_name").agg(
+    text_hash = F.xxhash64("line")
+    repeated = (
+        click_lines.groupBy(text_hash.alias("_h"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_h")
+    )
+    if repeated.count() <= REPEATED_HASH_BROADCAST_LIMIT:
+        repeated = F.broadcast(repeated)
+    candidates = click_lines.withColumn("_h", text_hash).join(repeated, "_h", "left_semi")
+    salt = F.pmod(F.xxhash64("byte_offset"), F.lit(salts))
+    clustered = candidates.select("line", "file_name", "byte_offset", salt.alias("_salt")).repartition(
+        "line", "file_name", "_salt"
+    )
+    positions = clustered.groupBy("line", "file_name", "_salt", "byte_offset").agg(F.count(F.lit(1)).alias("_n"))
+    per_slice = positions.groupBy("line", "file_name", "_salt").agg(
         F.sum("_n").alias("_rows"), F.max("_n").alias("_most")
     )
+    per_file = per_slice.groupBy("line", "file_name").agg(F.sum("_rows").alias("_rows"), F.max("_most").alias("_most"))
     per_line = per_file.groupBy("line").agg(
         F.sum("_rows").cast("bigint").alias("copies"),
         F.count(F.lit(1)).alias("files"),

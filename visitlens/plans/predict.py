@@ -61,8 +61,11 @@ def train_and_predict(tokens: DataFrame, labels: DataFrame, targets: DataFrame)
     )
     # log p(t|c) = log(n + 1) - log(N_c + V); its gain over an unseen token of c is log(n + 1).
     stats = counts.select("token", "category", F.log(F.col("_n") + 1).alias("gain"))
+    # The vocabulary is no larger than the statistics table, so one measured
+    # bound covers both; common tokens (a shared top-level label) would
+    # otherwise be hot keys of shuffled joins.
     if stats.count() <= STATS_BROADCAST_LIMIT:
-        stats = F.broadcast(stats)
+        stats, vocabulary = F.broadcast(stats), F.broadcast(vocabulary)
 
     target_tokens = targets.select("host").join(tokens, "host").join(vocabulary, "token")
     known = target_tokens.groupBy("host").agg(F.count(F.lit(1)).alias("n_known"))

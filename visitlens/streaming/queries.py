@@ -53,10 +53,13 @@ def _start(df: DataFrame, state_dir: str, process, output_mode: str, once: bool)
 class AudienceStream:
     """Habitual audience over a stream of click rows, kept current after every batch.
 
-    State: Spark's streaming state holds the distinct (uid, category, day)
-    triples and each pair's day count (no watermark: a late click still counts
-    on its own day). Each batch appends the pairs that now reach ``min_days``
-    to ``habitual_pairs`` and rewrites the small ``audience`` table.
+    State: a streaming aggregation keeps, per (uid, category), the set of its
+    visit days (bounded by the calendar span of the log; no watermark, so a
+    late click still counts on its own day). Like every streaming
+    aggregation it is pre-aggregated in each task before the state shuffle,
+    so a default cookie holding a large share of the lines reaches the state
+    as one row per task. Each batch appends the pairs now at ``min_days`` or
+    more to ``habitual_pairs`` and rewrites the small ``audience`` table.
     """
 
     state_dir: str
@@ -72,20 +75,15 @@ class AudienceStream:
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, tz: str = "UTC", once: bool = True) -> StreamingQuery:
         visits = category_visits(clicks, rule_set, tz)
-        day_counts = (
-            visits.select("uid", "category", "day")
-            .dropDuplicates(["uid", "category", "day"])
-            .groupBy("uid", "category")
-            .agg(F.count(F.lit(1)).alias("active_days"))
-        )
+        day_sets = visits.groupBy("uid", "category").agg(F.collect_set("day").alias("days"))
 
         def process(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            reached = batch.where(F.col("active_days") >= self.min_days).select("category", "uid")
+            reached = batch.where(F.size("days") >= self.min_days).select("category", "uid")
             _write_batch(reached, self.pairs_path, batch_id)
             self.audience_from_pairs(spark).write.mode("overwrite").parquet(self.audience_path)
 
-        return _start(day_counts, self.state_dir, process, "update", once)
+        return _start(day_sets, self.state_dir, process, "update", once)
 
     def audience_from_pairs(self, spark: SparkSession) -> DataFrame:
         pairs = spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path).select("category", "uid").distinct()
@@ -97,39 +95,48 @@ class AudienceStream:
 
 @dataclass
 class UserCountStream:
-    """Exact distinct users over a stream; one total per batch, never decreasing.
+    """Exact distinct users over a stream; a running total per batch, never decreasing.
 
-    The distinct uids live in Spark's streaming state, spread over the shuffle
-    partitions by uid; only one partial count per partition meets at the end.
+    A streaming aggregation keeps each uid's first and latest batch time (the
+    batch time is fixed per batch and kept in the checkpoint, so a re-run batch
+    sees the same one). Uids whose first time is this batch's time are new;
+    each batch records how many it found. The aggregation is pre-aggregated in
+    each task, so a hot uid costs one row per task.
     """
 
     state_dir: str
 
     @property
-    def totals_path(self) -> str:
-        return f"{self.state_dir}/totals"
+    def new_users_path(self) -> str:
+        return f"{self.state_dir}/new_users"
 
     def start(self, clicks: DataFrame, once: bool = True) -> StreamingQuery:
-        uids = parse_clicks(clicks, keep=()).select("uid").dropDuplicates(["uid"])
-        total = uids.groupBy().agg(F.count(F.lit(1)).alias("users"))
+        seen = (
+            parse_clicks(clicks, keep=())
+            .select("uid", F.current_timestamp().alias("seen_at"))
+            .groupBy("uid")
+            .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+        )
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            _write_batch(batch.select(F.col("users").cast("bigint").alias("users")), self.totals_path, batch_id)
+            fresh = batch.agg(F.count_if(F.col("first_seen") == F.col("last_seen")).cast("bigint").alias("new_users"))
+            _write_batch(fresh, self.new_users_path, batch_id)
 
-        return _start(total, self.state_dir, process, "complete", once)
+        return _start(seen, self.state_dir, process, "update", once)
 
     def history(self, spark: SparkSession) -> DataFrame:
-        """``(batch_id, users)`` after every batch."""
-        return spark.read.schema("users bigint, batch_id bigint").parquet(self.totals_path).select("batch_id", "users")
+        """``(batch_id, users)``: the running total after every batch."""
+        added = spark.read.schema("new_users bigint, batch_id bigint").parquet(self.new_users_path)
+        running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # One row per batch, so the unpartitioned running sum sees few rows.
+        return added.select("batch_id", F.sum("new_users").over(running).cast("bigint").alias("users"))
 
     def users(self, spark: SparkSession) -> DataFrame:
-        """The latest total as one ``users`` row (0 before any batch)."""
-        history = self.history(spark) if path_exists(spark, self.totals_path) else None
-        if history is None:
+        """The current total as one ``users`` row (0 before any batch)."""
+        if not path_exists(spark, self.new_users_path):
             return spark.createDataFrame([(0,)], "users bigint")
-        return history.agg(F.max_by("users", "batch_id").alias("users")).select(
-            F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
-        )
+        added = spark.read.schema("new_users bigint, batch_id bigint").parquet(self.new_users_path)
+        return added.agg(F.coalesce(F.sum("new_users"), F.lit(0)).cast("bigint").alias("users"))
 
 
 @dataclass
