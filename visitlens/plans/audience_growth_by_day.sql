@@ -1,4 +1,4 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 , qualified AS (
     SELECT uid, category, day AS qualified_on
     FROM (SELECT uid, category, day, row_number() OVER (PARTITION BY uid, category ORDER BY day) AS nth

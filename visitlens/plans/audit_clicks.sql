@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT file_name, byte_offset, line, outcome AS reason FROM click_class WHERE outcome <> 'visit'

@@ -1,4 +1,4 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT line_no, line, 'malformed' AS reason FROM rule_parts WHERE len(p) <> 2
 UNION ALL
 SELECT line_no, line, 'duplicate_exact' AS reason

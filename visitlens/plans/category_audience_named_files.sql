@@ -1,4 +1,4 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT category, count(*) AS users
 FROM (SELECT category, uid FROM visits
       WHERE contains(regexp_extract(file_name, '[^/]*$'), 'urldatav2')

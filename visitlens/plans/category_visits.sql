@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT file_name, byte_offset, uid, host, category, match_kind, day FROM visits

@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT 'ALL' AS category, count(DISTINCT uid) AS users FROM visits

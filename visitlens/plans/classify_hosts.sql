@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT host, category, match_kind FROM host_class

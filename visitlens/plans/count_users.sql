@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT count(DISTINCT uid) AS users FROM parsed

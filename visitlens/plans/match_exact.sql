@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT host, exact_category FROM host_class

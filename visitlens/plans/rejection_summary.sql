@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT outcome, count(*) AS lines FROM click_class GROUP BY outcome

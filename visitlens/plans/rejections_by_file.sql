@@ -1,2 +1,2 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT file_name, outcome, count(*) AS lines FROM click_class GROUP BY file_name, outcome

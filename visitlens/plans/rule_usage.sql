@@ -1,4 +1,4 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT r.is_wildcard, r.match_key, r.category,
        CAST(coalesce(u.visits, 0) AS BIGINT) AS visits, CAST(coalesce(u.users, 0) AS BIGINT) AS users
 FROM resolved r

@@ -1,4 +1,4 @@
--- uses: click_pipeline
+-- uses: annotated_click_lines
 SELECT hl.host, list(w.stem ORDER BY length(w.stem) DESC, w.stem) AS stems,
        list(w.category ORDER BY length(w.stem) DESC, w.stem)[1] AS category, hl.lines
 FROM host_lines hl JOIN wild_rules w ON contains(hl.host, w.stem)
