@@ -134,14 +134,16 @@ def classify_hosts(hosts: DataFrame, rule_set: RuleSet) -> DataFrame:
 
 
 def wildcard_candidates(hosts: DataFrame, rule_set: RuleSet) -> DataFrame:
-    """``(host, stems, categories)``: every matching stem of each distinct host, winner first.
+    """``hosts`` plus ``stems`` and ``categories``: every stem inside each host, winner first.
 
     The lists are bounded by the number of wildcard rules that occur inside one host.
     """
+    others = [c for c in hosts.columns if c != "host"]
     if rule_set.inline_wildcards:
-        staged = hosts.select("host", rule_set.all_wildcards("host").alias("_m"))
+        staged = hosts.select("host", *others, rule_set.all_wildcards("host").alias("_m"))
         return staged.select(
             "host",
+            *others,
             F.transform("_m", lambda r: r["stem"]).alias("stems"),
             F.transform("_m", lambda r: r["category"]).alias("categories"),
         )
@@ -149,8 +151,9 @@ def wildcard_candidates(hosts: DataFrame, rule_set: RuleSet) -> DataFrame:
         "host", F.struct(_wildcard_priority(F.col("stem")).alias("priority"), "stem", "category").alias("r")
     )
     grouped = found.groupBy("host").agg(F.sort_array(F.collect_list("r")).alias("_rs"))
-    return hosts.select("host").join(grouped, "host", "left").select(
+    return hosts.join(grouped, "host", "left").select(
         "host",
+        *others,
         F.coalesce(F.transform("_rs", lambda r: r["stem"]), F.array().cast("array<string>")).alias("stems"),
         F.coalesce(F.transform("_rs", lambda r: r["category"]), F.array().cast("array<string>")).alias("categories"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from visitlens.functions.text import evaluate_once
 from visitlens.operators.audience import active_days, habitual_users
 from visitlens.operators.parse import parse_clicks, with_day
 from visitlens.operators.visits import category_visits, dated_clicks
@@ -22,6 +23,19 @@ TOP_USERS = 20
 MAX_THRESHOLD = 10
 
 
+def _shared_triples(visits: DataFrame) -> DataFrame:
+    """Distinct ``(uid, category, day)`` for reports that read it in two branches.
+
+    The optimizer would otherwise fold a branch's own distinct step into this
+    one (or push a join's inferred filter into one branch only), and the two
+    branches would each scan and shuffle the log. A generated column keeps
+    the distinct step intact, so its shuffle is computed once and reused. A
+    parsed uid is never null, so the explicit filter changes no result.
+    """
+    triples = visits.where(F.col("uid").isNotNull()).select("uid", "category", "day").distinct()
+    return evaluate_once(triples, _shared=F.lit(True)).drop("_shared")
+
+
 def daily_category_users(visits: DataFrame) -> DataFrame:
     """``(category, day, users, visits)`` per category and day with a visit."""
     return visits.groupBy("category", "day").agg(
@@ -42,7 +56,7 @@ def audience_growth_by_day(visits: DataFrame, min_days: int = DEFAULT_MIN_DAYS)
     A user qualifies on their ``min_days``-th distinct active day in the
     category. Rows exist for every day the category has a visit.
     """
-    user_days = visits.select("uid", "category", "day").distinct()
+    user_days = _shared_triples(visits)
     nth_day = F.row_number().over(Window.partitionBy("uid", "category").orderBy("day"))
     qualified = (
         user_days.withColumn("_n", nth_day)
@@ -50,7 +64,7 @@ def audience_growth_by_day(visits: DataFrame, min_days: int = DEFAULT_MIN_DAYS)
         .groupBy("category", "day")
         .agg(F.count(F.lit(1)).alias("_new"))
     )
-    category_days = visits.select("category", "day").distinct()
+    category_days = user_days.select("category", "day").distinct()
     running = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         category_days.join(qualified, ["category", "day"], "left")
@@ -133,15 +147,18 @@ def visits_by_match_kind(visits: DataFrame) -> DataFrame:
 def user_habit_profile(visits: DataFrame, min_days: int = DEFAULT_MIN_DAYS) -> DataFrame:
     """``(uid, categories, days, total_days)`` per habitual user; lists in category order.
 
-    Both sides are aggregated by uid, so the join needs no further shuffle.
+    Both sides come from one distinct (uid, category, day) shuffle and are
+    aggregated by uid, so the log is scanned once.
     """
+    triples = _shared_triples(visits)
     habits = (
-        active_days(visits)
+        triples.groupBy("uid", "category")
+        .agg(F.count(F.lit(1)).alias("active_days"))
         .where(F.col("active_days") >= min_days)
         .groupBy("uid")
         .agg(F.sort_array(F.collect_list(F.struct("category", "active_days"))).alias("_p"))
     )
-    totals = visits.groupBy("uid").agg(F.count_distinct("day").cast("bigint").alias("total_days"))
+    totals = triples.groupBy("uid").agg(F.count_distinct("day").cast("bigint").alias("total_days"))
     return habits.join(totals, "uid").select(
         "uid",
         F.transform("_p", lambda x: x["category"]).alias("categories"),

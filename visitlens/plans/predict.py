@@ -24,6 +24,7 @@ from visitlens.operators.classify import attach_categories
 from visitlens.operators.parse import parse_clicks, with_host
 from visitlens.operators.rules import RuleSet
 from visitlens.plans.inputs import open_tables
+from visitlens.session import checkpoint_root
 
 STATS_BROADCAST_LIMIT = 1_000_000
 
@@ -40,6 +41,16 @@ def host_tokens(hosted: DataFrame) -> DataFrame:
     return labels.unionByName(paths).where(F.col("token") != "h:").distinct()
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    The model statistics are read by several branches of one plan; without
+    this each branch would re-run the scan and parse of the log.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _logsumexp(scores: Column) -> Column:
     top = F.array_max(scores)
     return top + F.log(F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + F.exp(s - top)))
@@ -49,7 +60,8 @@ def train_and_predict(tokens: DataFrame, labels: DataFrame, targets: DataFrame)
     """Fit on ``labels(host, category)`` and score ``targets(host)``; returns ``(host, category, probability)``."""
     train = tokens.join(labels, "host")
     priors = labels.groupBy("category").agg(F.count(F.lit(1)).alias("_hosts"))
-    counts = train.groupBy("category", "token").agg(F.count(F.lit(1)).alias("_n"))
+    # Read several times below: computed once and written to the checkpoint folder.
+    counts = _materialize(train.groupBy("category", "token").agg(F.count(F.lit(1)).alias("_n")))
     vocabulary = train.select("token").distinct()
     vocab_size = vocabulary.agg(F.count(F.lit(1))).scalar()
     per_category = counts.groupBy("category").agg(F.sum("_n").alias("_total"))
@@ -100,12 +112,14 @@ def predict_host_category(click_lines: DataFrame, rule_set: RuleSet) -> DataFram
     """``(host, category, probability, lines, users)`` for every log host no rule classifies."""
     hosted = with_host(parse_clicks(click_lines, keep=())).where(F.col("host").isNotNull())
     classified_rows = attach_categories(hosted, rule_set)
-    per_host = classified_rows.groupBy("host").agg(
-        F.first("category", ignorenulls=True).alias("category"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("uid").cast("bigint").alias("users"),
+    per_host = _materialize(
+        classified_rows.groupBy("host").agg(
+            F.first("category", ignorenulls=True).alias("category"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("uid").cast("bigint").alias("users"),
+        )
     )
-    tokens = host_tokens(hosted)
+    tokens = _materialize(host_tokens(hosted))
     labels = per_host.where(F.col("category").isNotNull()).select("host", "category")
     targets = per_host.where(F.col("category").isNull()).select("host", "lines", "users")
     predicted = train_and_predict(tokens, labels, targets)
@@ -116,11 +130,13 @@ def held_out_accuracy(click_lines: DataFrame, rule_set: RuleSet, folds: int = 5)
     """Accuracy on classified hosts held out of training (one fold in ``folds``, by host hash),
     next to the accuracy of always guessing the most common training category."""
     hosted = with_host(parse_clicks(click_lines, keep=())).where(F.col("host").isNotNull())
-    labelled = attach_categories(hosted.select("host").distinct(), rule_set).where(F.col("category").isNotNull())
+    labelled = _materialize(
+        attach_categories(hosted.select("host").distinct(), rule_set).where(F.col("category").isNotNull())
+    )
     fold = F.pmod(F.xxhash64("host"), F.lit(folds))
     train = labelled.where(fold != 0).select("host", "category")
     test = labelled.where(fold == 0).select("host", F.col("category").alias("truth"))
-    predicted = train_and_predict(host_tokens(hosted), train, test.select("host"))
+    predicted = train_and_predict(_materialize(host_tokens(hosted)), train, test.select("host"))
     majority = train.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1).select("category").scalar()
     return predicted.join(test, "host").agg(
         F.avg((F.col("category") == F.col("truth")).cast("double")).alias("accuracy"),

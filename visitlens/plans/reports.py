@@ -98,9 +98,13 @@ def category_share(click_lines: DataFrame, rule_set: RuleSet, min_days: int = DE
 
 
 def click_share(visits: DataFrame) -> DataFrame:
-    """Each category's share of all visit rows. The total is a scalar subquery over the per-category counts."""
+    """Each category's share of all visit rows.
+
+    The total is summed over the per-category rows (one per category) with an
+    unpartitioned window, so the log is scanned once.
+    """
     clicks = visits.groupBy("category").agg(F.count(F.lit(1)).alias("clicks"))
-    total = clicks.agg(F.sum("clicks")).scalar()
+    total = F.sum("clicks").over(Window.partitionBy())
     return clicks.withColumn("share", F.try_divide(F.col("clicks").cast("double"), total))
 
 

@@ -50,10 +50,8 @@ def rule_usage(click_lines: DataFrame, rule_set: RuleSet, tz: str = "UTC") -> Da
 def wildcard_ambiguity(click_lines: DataFrame, rule_set: RuleSet) -> DataFrame:
     """``(host, stems, category, lines)``: hosts without an exact rule holding two or more stems."""
     hosts = attach_exact(host_lines(click_lines), rule_set).where(F.col("exact_category").isNull())
-    candidates = wildcard_candidates(hosts.select("host"), rule_set).where(F.size("stems") >= 2)
-    return candidates.join(hosts, "host").select(
-        "host", "stems", F.get("categories", 0).alias("category"), "lines"
-    )
+    candidates = wildcard_candidates(hosts.select("host", "lines"), rule_set).where(F.size("stems") >= 2)
+    return candidates.select("host", "stems", F.get("categories", 0).alias("category"), "lines")
 
 
 def exact_wildcard_overlap(click_lines: DataFrame, rule_set: RuleSet) -> DataFrame:
