@@ -1 +1 @@
-"""visitlens package."""
+"""DataFrame-in, DataFrame-out building blocks: parsing, rules, classification, visits, audiences."""

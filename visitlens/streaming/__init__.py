@@ -1 +1 @@
-"""visitlens package."""
+"""Structured Streaming versions of the audience, user-count, quarantine and hourly-count jobs."""
