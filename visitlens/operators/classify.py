@@ -104,13 +104,16 @@ def attach_categories(df: DataFrame, rule_set: RuleSet, host_col: str = "host",
     """
     with_exact = attach_exact(df, rule_set, host_col)
     with_wild = attach_wildcard(with_exact, rule_set, host_col, only_if_null="exact_category")
-    out = with_wild.withColumn("category", F.coalesce("exact_category", "wildcard_category")).withColumn(
-        "match_kind",
-        F.when(F.col("exact_category").isNotNull(), F.lit("exact")).when(
-            F.col("wildcard_category").isNotNull(), F.lit("wildcard")
-        ),
+    rule_cols = ("exact_category", "stem", "wildcard_category")
+    kept = [c for c in with_wild.columns if keep_rule or c not in rule_cols]
+    kind = F.when(F.col("exact_category").isNotNull(), F.lit("exact")).when(
+        F.col("wildcard_category").isNotNull(), F.lit("wildcard")
+    )
+    return with_wild.select(
+        *[c for c in kept if c not in ("category", "match_kind")],
+        F.coalesce("exact_category", "wildcard_category").alias("category"),
+        kind.alias("match_kind"),
     )
-    return out if keep_rule else out.drop("exact_category", "stem", "wildcard_category")
 
 
 def distinct_hosts(parsed_with_host: DataFrame) -> DataFrame:

@@ -37,8 +37,9 @@ def parse_clicks(click_lines: DataFrame, keep: tuple[str, ...] = ("file_name", "
 
     ``title`` is null when the line has only four fields; later fields are ignored.
     """
-    split = with_fields(click_lines)
-    return split.where(F.col("n_fields") >= MIN_FIELDS).select(*keep, *_field_columns())
+    source = click_lines.select(*dict.fromkeys((*keep, "line")))
+    split = evaluate_once(source, _fields=tab_fields(java_trim(F.col("line"))))
+    return split.where(F.size("_fields") >= MIN_FIELDS).select(*keep, *_field_columns())
 
 
 def all_lines_parsed(click_lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -52,6 +53,12 @@ def with_host(df: DataFrame, url_col: str = "url") -> DataFrame:
     return evaluate_once(df, host=http_host(F.col(url_col)))
 
 
+def with_host_and_day(df: DataFrame, url_col: str = "url", ts_col: str = "ts_raw", tz: str = "UTC") -> DataFrame:
+    """``with_host`` and ``with_day`` in one step (both read only their own field)."""
+    pinned = evaluate_once(df, host=http_host(F.col(url_col)), ts_seconds=epoch_seconds(F.col(ts_col)))
+    return pinned.withColumn("day", day_of_epoch(F.col("ts_seconds"), tz))
+
+
 def with_day(df: DataFrame, ts_col: str = "ts_raw", tz: str = "UTC") -> DataFrame:
     """Add ``ts_seconds`` (validated epoch seconds) and ``day`` (its calendar date in ``tz``)."""
     with_seconds = evaluate_once(df, ts_seconds=epoch_seconds(F.col(ts_col)))

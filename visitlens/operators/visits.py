@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.operators.classify import attach_categories
-from visitlens.operators.parse import MIN_FIELDS, all_lines_parsed, parse_clicks, with_day, with_host
+from visitlens.operators.parse import MIN_FIELDS, all_lines_parsed, parse_clicks, with_day, with_host_and_day
 from visitlens.operators.rules import RuleSet
 
 OUTCOMES = ("visit", "short_line", "bad_url", "unclassified", "empty_timestamp", "bad_timestamp")
@@ -34,7 +34,7 @@ def category_visits(click_lines: DataFrame, rule_set: RuleSet, tz: str = "UTC",
     wanted = ("file_name", "byte_offset", *extra)
     keep = tuple(dict.fromkeys(c for c in wanted if c in click_lines.columns))
     parsed = parse_clicks(click_lines, keep=keep)
-    dated = with_day(with_host(parsed), "ts_raw", tz).where(F.col("host").isNotNull() & F.col("day").isNotNull())
+    dated = with_host_and_day(parsed, tz=tz).where(F.col("host").isNotNull() & F.col("day").isNotNull())
     classified = attach_categories(dated, rule_set).where(F.col("category").isNotNull())
     columns = [c for c in VISIT_COLUMNS if c in classified.columns]
     return classified.select(*columns, *[c for c in extra if c not in VISIT_COLUMNS])
@@ -43,7 +43,7 @@ def category_visits(click_lines: DataFrame, rule_set: RuleSet, tz: str = "UTC",
 def annotated_lines(click_lines: DataFrame, rule_set: RuleSet, tz: str = "UTC", keep: tuple[str, ...] = ("file_name", "byte_offset", "line")) -> DataFrame:
     """Every input row with its parsed fields, host, ts_seconds, day, category, match_kind and outcome."""
     parsed = all_lines_parsed(click_lines, keep)
-    hosted = with_day(with_host(parsed), "ts_raw", tz)
+    hosted = with_host_and_day(parsed, tz=tz)
     classified = attach_categories(hosted, rule_set)
     outcome = (
         F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short_line"))

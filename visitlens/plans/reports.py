@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from visitlens.functions.text import evaluate_once
 from visitlens.operators.audience import TOTAL_KEY, count_by_key, habitual_users
 from visitlens.operators.classify import attach_categories
-from visitlens.operators.parse import parse_clicks, with_day, with_host
+from visitlens.operators.parse import parse_clicks, with_host_and_day
 from visitlens.operators.rules import RuleSet
 from visitlens.operators.visits import category_visits
 from visitlens.plans.inputs import open_tables
@@ -39,7 +39,7 @@ def _user_marks(click_lines: DataFrame, rule_set: RuleSet, tz: str) -> DataFrame
     total (all rows) come from this one set, so the log is scanned and parsed
     once and the single shuffle that builds it is reused by both branches.
     """
-    parsed = with_day(with_host(parse_clicks(click_lines, keep=())), "ts_raw", tz)
+    parsed = with_host_and_day(parse_clicks(click_lines, keep=()), tz=tz)
     classified = attach_categories(parsed, rule_set)
     visit = F.col("host").isNotNull() & F.col("category").isNotNull() & F.col("day").isNotNull()
     marks = classified.select(
