@@ -282,3 +282,22 @@ def run_approx_active_days_quantiles(spark: SparkSession, tables_dir: str) -> Da
 def run_late_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks = open_tables(spark, tables_dir).clicks("line", "file_time")
     return late_click_lines(dated_clicks(clicks, keep=("file_time",)))
+
+
+def weekly_category_retention(visits: DataFrame) -> DataFrame:
+    """``(category, week_start, users, returning)``: users active in the category that ISO week,
+    and how many of them are active in it again the following week.
+
+    An equi-join of (uid, category, week) with itself shifted by one week:
+    each side has one row per user, category and week, so no pairs multiply.
+    """
+    weeks = visits.select("uid", "category", F.trunc("day", "week").alias("week_start")).distinct()
+    following = weeks.select("uid", "category", F.date_sub("week_start", 7).alias("week_start"), F.lit(True).alias("_back"))
+    joined = weeks.join(following, ["uid", "category", "week_start"], "left")
+    return joined.groupBy("category", "week_start").agg(
+        F.count(F.lit(1)).alias("users"), F.count("_back").alias("returning")
+    )
+
+
+def run_weekly_category_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_category_retention(_visits(spark, tables_dir))
