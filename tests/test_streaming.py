@@ -162,3 +162,36 @@ def test_incremental_state_merges_and_reapplies_safely(spark, rules, tmp_path):
 def test_streams_accept_the_click_table_schema(spark, tmp_path):
     clicks = click_table(spark, ["x"])
     assert {"file_name", "byte_offset", "line"} <= set(clicks.columns)
+
+
+def test_text_landing_source_reads_every_line(spark, tmp_path):
+    from visitlens.streaming.sources import landed_log_lines
+
+    landing = tmp_path / "text-landing"
+    (landing / "d1").mkdir(parents=True)
+    (landing / "d1" / "urldatav2-r-00000").write_text("a\tb\nc\n", encoding="utf-8")
+    (landing / "d1" / "urldatav2-r-00001").write_text("d\n", encoding="utf-8")
+    seen = []
+
+    def keep(batch, batch_id):
+        seen.extend((r.file_name.rsplit("/", 1)[-1], r.line) for r in batch.collect())
+
+    query = (
+        landed_log_lines(spark, str(landing), 1)
+        .writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+        .foreachBatch(keep)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert sorted(seen) == [("urldatav2-r-00000", "a\tb"), ("urldatav2-r-00000", "c"), ("urldatav2-r-00001", "d")]
+
+
+def test_sql_string_round_trips_any_text(spark):
+    from pyspark.sql import functions as F
+
+    from visitlens.functions.text import sql_string
+
+    samples = ["plain.test", "体育 ", "it's", "back\\slash", "tab\there", "emoji😀", "", "\r\n"]
+    got = spark.range(1).select(*[F.expr(sql_string(s)).alias(f"c{i}") for i, s in enumerate(samples)]).first()
+    assert list(got) == samples

@@ -9,10 +9,13 @@ from visitlens.functions.epoch import (
 )
 from visitlens.functions.text import (
     CONTROL_AND_SPACE,
+    evaluate_once,
     field,
     is_signed_integer_text,
     java_trim,
     last_path_component,
+    sql_identifier,
+    sql_string,
     strip_trailing_tabs,
     tab_fields,
     to_long_strict,
@@ -25,12 +28,15 @@ __all__ = [
     "MIN_EPOCH_SECONDS",
     "day_of_epoch",
     "epoch_seconds",
+    "evaluate_once",
     "field",
     "hour_start",
     "http_host",
     "is_signed_integer_text",
     "java_trim",
     "last_path_component",
+    "sql_identifier",
+    "sql_string",
     "strip_trailing_tabs",
     "tab_fields",
     "to_long_strict",
