@@ -116,9 +116,12 @@ def test_rejection_stream_matches_audit(spark, rules, tmp_path):
 def test_hourly_stream_drops_late_rows_and_matches_row_by_row_rule(spark, rules, tmp_path):
     files = _deliveries()
     landing = str(tmp_path / "landing")
-    _land(spark, landing, files, range(5))
+    _land(spark, landing, files, [0, 1, 2])
     stream = HourlyClicksStream(str(tmp_path / "state"))
     stream.start(landed_click_files(spark, landing, 2), rules).awaitTermination()
+    # Stopped, then restarted on the same checkpoint once more files have landed.
+    _land(spark, landing, files, [3, 4])
+    stream.start(landed_click_files(spark, landing, 2), rules).awaitTermination()
     # Row-by-row rule: a file's watermark is the largest visit time of earlier files minus two days.
     expected, newest = {}, None
     for rows in files:
