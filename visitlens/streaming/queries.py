@@ -59,7 +59,8 @@ class AudienceStream:
     aggregation it is pre-aggregated in each task before the state shuffle,
     so a default cookie holding a large share of the lines reaches the state
     as one row per task. Each batch appends the pairs now at ``min_days`` or
-    more to ``habitual_pairs`` and rewrites the small ``audience`` table.
+    more to ``habitual_pairs`` and writes a new snapshot of the small
+    ``audience`` table under its batch id; readers take the latest snapshot.
     """
 
     state_dir: str
@@ -81,7 +82,8 @@ class AudienceStream:
             spark = batch.sparkSession
             reached = batch.where(F.size("days") >= self.min_days).select("category", "uid")
             _write_batch(reached, self.pairs_path, batch_id)
-            self.audience_from_pairs(spark).write.mode("overwrite").parquet(self.audience_path)
+            # A new snapshot per batch: readers never see a table half rewritten.
+            _write_batch(self.audience_from_pairs(spark), self.audience_path, batch_id)
 
         return _start(day_sets, self.state_dir, process, "update", once)
 
@@ -90,7 +92,10 @@ class AudienceStream:
         return count_by_key(pairs, "category", "users")
 
     def audience(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema("category string, users bigint").parquet(self.audience_path)
+        """The snapshot written by the latest batch."""
+        snapshots = spark.read.schema("category string, users bigint, batch_id bigint").parquet(self.audience_path)
+        latest = snapshots.agg(F.max("batch_id")).scalar()
+        return snapshots.where(F.col("batch_id") == latest).select("category", "users")
 
 
 @dataclass
