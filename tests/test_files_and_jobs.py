@@ -132,3 +132,10 @@ def test_ingest_writes_typed_clicks_and_quarantine(spark, tmp_path):
     assert {r.reason for r in quarantine.collect()} == {"short_line"}
     first = typed.where(F.col("uid") == "u1").first()
     assert (first.host, first.category, first.match_kind, str(first.day)) == ("n.test", "news", "exact", "1970-01-02")
+
+
+def test_rule_folder_reads_files_in_path_order(spark, tmp_path):
+    _write(tmp_path / "rules" / "part-00000", f"a.test{T}first\nb.test{T}x\n")
+    _write(tmp_path / "rules" / "part-00001", f"a.test{T}second\n")
+    rows = read_rule_file(spark, str(tmp_path / "rules")).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in rows] == [(1, f"a.test{T}first"), (2, f"b.test{T}x"), (3, f"a.test{T}second")]
