@@ -161,6 +161,19 @@ def scored(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     return id_and_text(docs).mapInArrow(score, "doc_id bigint, score double")
 
 
+def accepted(docs: DataFrame, model: FactorisationMachine, threshold: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = as_bytes(batch.column("text").fill_null(""))
+            good = [shared.value.score(*features(text)) >= threshold for text in texts]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document belongs to the fifth that never takes part in fitting."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
