@@ -85,14 +85,14 @@ class FactorisationMachine:
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 12) -> FactorisationMachine:
     """Fit by AdaGrad on the log loss, both labels weighing the same in total.
 
-    Without rows of both labels, every document scores the share of label 1
-    (0.5 without any row).
+    With rows of one label only, every document scores close to that label;
+    without any row, 0.5.
     """
     draw = np.random.default_rng(7)
     weights, factors, bias = np.zeros(SLOTS), draw.normal(0, 0.02, (SLOTS, RANK)), 0.0
     share = labels.mean() if len(labels) else 0.5
-    if not 0 < share < 1:
-        bias = 30 * np.sign(share - 0.5) if len(labels) else 0.0
+    if not len(labels) or share in (0, 1):
+        bias = 30 * (share - 0.5)
         return FactorisationMachine(float(bias), weights, np.zeros((SLOTS, RANK)))
     weight_of = {1: 0.5 / share, 0: 0.5 / (1 - share)}
     seen_w, seen_v, seen_b, rate, shrink = np.full(SLOTS, 1e-2), np.full((SLOTS, RANK), 1e-2), 1e-2, 0.1, 1e-4
