@@ -41,8 +41,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def target_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that clean and toxic text meet their target shares."""
     labels = mixing.label_domains(table(spark, tables_dir, "labels"))
-    copies = mixing.mixed(docs, labels, TARGETS).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    copies = mixing.mixed(docs, labels, TARGETS).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 
