@@ -1,6 +1,6 @@
 """Plan shape: broadcast rules, no Python in the row path, pruned scans, parsing evaluated once."""
 
-from visitlens.plans import reports
+from visitlens.plans import insights, reports
 from visitlens.plans.inputs import open_tables
 
 
@@ -35,3 +35,8 @@ def test_audience_and_total_share_one_scan(spark, sf001):
     df.collect()
     plan = _plan(df)
     assert "ReusedExchange" in plan
+
+
+def test_retention_reads_the_log_once(spark, sf001):
+    plan = insights.run_weekly_category_retention(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [file_name#") == 1

@@ -2,15 +2,9 @@
 
 from helpers import rule_lines, rule_set
 
-from visitlens.operators.classify import attach_categories, classify_hosts, match_wildcard, wildcard_candidates
-from visitlens.operators.rules import (
-    EXACT_BROADCAST_LIMIT,
-    WILDCARD_INLINE_LIMIT,
-    RuleSet,
-    audit_rules,
-    load_rules,
-    resolve_rules,
-)
+from visitlens.operators import rules as rules_module
+from visitlens.operators.classify import attach_categories, classify_hosts, wildcard_candidates
+from visitlens.operators.rules import audit_rules, load_rules, resolve_rules
 
 T = "\t"
 RULES = [
@@ -100,13 +94,27 @@ def test_classification_keeps_row_count(spark):
     assert attach_categories(df, rules).count() == 4
 
 
-def test_shuffled_plans_match_inline_plans(spark):
-    inline = rule_set(spark, RULES + [f"*.t{T}short", f"*.{T}everything", f"*.hop{T}hop"])
-    shuffled = RuleSet(inline.resolved, EXACT_BROADCAST_LIMIT + 1, WILDCARD_INLINE_LIMIT + 1)
-    hosts = ["m.books.shop.test", "workshop.test", "zzz", "a.t", "", "lotto.shop.test", "mail.test"]
+def test_candidates_come_winner_first(spark):
+    rules = rule_set(spark, RULES + [f"*.t{T}short", f"*.{T}everything", f"*.hop{T}hop"])
+    df = spark.createDataFrame([("workshop.test",), ("zzz",)], "host string")
+    stems = {r.host: r.stems for r in wildcard_candidates(df, rules).collect()}
+    assert stems == {"workshop.test": ["shop.test", "hop", "t", ""], "zzz": [""]}
+
+
+def test_any_number_of_wildcard_rules_gives_the_same_plan(spark):
+    for n in (0, 300, 2000):
+        rules = rule_set(spark, [f"*.site{i:04d}.test{T}c{i}" for i in range(n)] + [f"exact.test{T}exact"])
+        df = spark.createDataFrame([("www.site0299.test",), ("exact.test",), ("other",), (None,)], "host string")
+        found = classify_hosts(df, rules)
+        assert {r.host: r.category for r in found.collect()} == {
+            "www.site0299.test": "c299" if n else None, "exact.test": "exact", "other": None, None: None
+        }
+        assert "hashpartitioning(host" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exact_rules_beyond_the_broadcast_limit(spark, monkeypatch):
+    hosts = ["lotto.shop.test", "mail.test", "zzz"]
     df = spark.createDataFrame([(h,) for h in hosts], "host string")
-    for op in (match_wildcard, classify_hosts):
-        assert sorted(op(df, inline).collect()) == sorted(op(df, shuffled).collect())
-    lists_inline = sorted(wildcard_candidates(df, inline).collect())
-    assert lists_inline == sorted(wildcard_candidates(df, shuffled).collect())
-    assert dict((r.host, r.stems) for r in lists_inline)["workshop.test"] == ["shop.test", "hop", "t", ""]
+    expected = sorted(classify_hosts(df, rule_set(spark, RULES)).collect())
+    monkeypatch.setattr(rules_module, "EXACT_BROADCAST_LIMIT", 0)
+    assert sorted(classify_hosts(df, rule_set(spark, RULES)).collect()) == expected

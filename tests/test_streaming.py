@@ -188,13 +188,3 @@ def test_text_landing_source_reads_every_line(spark, tmp_path):
     )
     query.awaitTermination()
     assert sorted(seen) == [("urldatav2-r-00000", "a\tb"), ("urldatav2-r-00000", "c"), ("urldatav2-r-00001", "d")]
-
-
-def test_sql_string_round_trips_any_text(spark):
-    from pyspark.sql import functions as F
-
-    from visitlens.functions.text import sql_string
-
-    samples = ["plain.test", "体育 ", "it's", "back\\slash", "tab\there", "emoji😀", "", "\r\n"]
-    got = spark.range(1).select(*[F.expr(sql_string(s)).alias(f"c{i}") for i, s in enumerate(samples)]).first()
-    assert list(got) == samples

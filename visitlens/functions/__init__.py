@@ -1,44 +1 @@
-"""Column expressions built from Spark's own functions (no Python in the row path)."""
-
-from visitlens.functions.epoch import (
-    MAX_EPOCH_SECONDS,
-    MIN_EPOCH_SECONDS,
-    day_of_epoch,
-    epoch_seconds,
-    hour_start,
-)
-from visitlens.functions.text import (
-    CONTROL_AND_SPACE,
-    evaluate_once,
-    field,
-    is_signed_integer_text,
-    java_trim,
-    last_path_component,
-    sql_identifier,
-    sql_string,
-    strip_trailing_tabs,
-    tab_fields,
-    to_long_strict,
-)
-from visitlens.functions.urls import http_host, url_scheme
-
-__all__ = [
-    "CONTROL_AND_SPACE",
-    "MAX_EPOCH_SECONDS",
-    "MIN_EPOCH_SECONDS",
-    "day_of_epoch",
-    "epoch_seconds",
-    "evaluate_once",
-    "field",
-    "hour_start",
-    "http_host",
-    "is_signed_integer_text",
-    "java_trim",
-    "last_path_component",
-    "sql_identifier",
-    "sql_string",
-    "strip_trailing_tabs",
-    "tab_fields",
-    "to_long_strict",
-    "url_scheme",
-]
+"""Column expressions: trimming and splitting, strict integers, hosts and days."""

@@ -69,17 +69,3 @@ def evaluate_once(df, **exprs):
     kept = [c for c in df.columns if c not in exprs]
     pinned = F.struct(*[expr.alias(name) for name, expr in exprs.items()])
     return df.select(*kept, F.inline(F.array(pinned)))
-
-
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal for any text: letters, digits and '.-_' stay, all else is ``\\uXXXX``."""
-    out = []
-    for unit in value.encode("utf-16-be").hex(" ", 2).split(" ") if value else []:
-        ch = chr(int(unit, 16))
-        out.append(ch if (ch.isascii() and (ch.isalnum() or ch in ".-_")) else f"\\u{unit}")
-    return "'" + "".join(out) + "'"
-
-
-def sql_identifier(name: str) -> str:
-    """A backquoted column name for SQL text."""
-    return "`" + name.replace("`", "``") + "`"

@@ -71,14 +71,6 @@ def merge_weights(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def unusable_merge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Merge lines that add nothing, for logging what was dropped."""
-    fields = tab_fields(java_trim(F.col(line_col)))
-    n = F.size(fields)
-    usable = (n == 2) | ((n == 1) & to_long_strict(F.get(fields, 0)).isNotNull())
-    return lines.where(~usable)
-
-
 def merge_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``(category, users)``: the summed weight per key, totals under ``AllUIDCount``."""
     return merge_weights(lines, line_col).groupBy("category").agg(F.sum("weight").cast("bigint").alias("users"))

@@ -1,16 +1,9 @@
 """Host classification: exact rule first, then the winning wildcard stem.
 
-Two plans, chosen by the measured rule sizes in ``RuleSet``:
-
-* Inline (the normal case): exact rules are broadcast and joined on the
-  host; the few wildcard stems become a literal ``CASE`` chain of ``instr``
-  tests in winner order, compiled into the generated code. Clicks are
-  classified where they are read, with no shuffle of the log, however
-  skewed its hosts are.
-* Shuffled (very large rule files): the exact join is left to the planner
-  (sort-merge with adaptive skew splitting), and wildcards are matched on
-  the distinct hosts by an equi-join of each host's substrings of the stem
-  lengths in use, then joined back on the host.
+Exact rules are broadcast and joined on the host (beyond a measured size the
+planner chooses the join). Wildcard stems are one array, searched on each row
+that no exact rule matched. Clicks are classified where they are read, with
+no shuffle of the log, however skewed its hosts are.
 
 A stem matches anywhere inside the host, case-sensitively. Among matching
 stems the longest wins, ties going to the smaller stem in binary order.
@@ -18,51 +11,11 @@ stems the longest wins, ties going to the smaller stem in binary order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.text import evaluate_once
-from visitlens.operators.rules import RuleSet, _wildcard_priority
-
-
-def _substring_matches(hosts: DataFrame, rule_set: RuleSet, host_col: str = "host") -> DataFrame:
-    """``(host, stem, category)`` for every stem occurring in each distinct host, by equi-join.
-
-    Substrings of each host are generated only for the stem lengths that
-    occur, then equi-joined to the stems, so the cost follows host length
-    times distinct stem lengths rather than hosts times stems.
-    """
-    wild = rule_set.wildcards()
-    lengths = wild.select(F.length("stem").alias("k")).distinct()
-    distinct = hosts.select(F.col(host_col).alias("host")).where(F.col("host").isNotNull()).distinct()
-    staged = distinct.withColumn("_lengths", lengths.agg(F.collect_list("k").alias("ks")).select("ks").scalar())
-    host = F.col("host")
-
-    def pieces_of_length(k: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(host) - k + 1)
-        return F.when(F.length(host) >= k, F.transform(starts, lambda i: F.substring(host, i, k))).otherwise(
-            F.array().cast("array<string>")
-        )
-
-    pieces = staged.select(
-        "host", F.explode(F.array_distinct(F.flatten(F.transform("_lengths", pieces_of_length)))).alias("piece")
-    )
-    return pieces.join(wild, pieces["piece"] == wild["stem"]).select("host", "stem", "category")
-
-
-def wildcard_winners(hosts: DataFrame, rule_set: RuleSet, host_col: str = "host") -> DataFrame:
-    """``(host, stem, wildcard_category)`` for each distinct host with a matching stem (shuffled plan)."""
-    best = F.min_by(F.struct("stem", "category"), _wildcard_priority(F.col("stem")))
-    return (
-        _substring_matches(hosts, rule_set, host_col)
-        .groupBy("host")
-        .agg(best.alias("_w"))
-        .select(
-            F.col("host").alias(host_col),
-            F.col("_w.stem").alias("stem"),
-            F.col("_w.category").alias("wildcard_category"),
-        )
-    )
+from visitlens.operators.rules import RuleSet
 
 
 def attach_exact(df: DataFrame, rule_set: RuleSet, host_col: str = "host") -> DataFrame:
@@ -80,21 +33,10 @@ def attach_wildcard(df: DataFrame, rule_set: RuleSet, host_col: str = "host", on
     that column is null (an exact match makes the wildcard irrelevant).
     """
     host = F.col(host_col)
-    if rule_set.inline_wildcards:
-        applies = host.isNotNull()
-        if only_if_null:
-            applies = applies & F.col(only_if_null).isNull()
-        winner = F.when(applies, rule_set.first_wildcard(host_col))
-        kept = [c for c in df.columns if c not in ("stem", "wildcard_category")]
-        staged = evaluate_once(df.select(*kept), _wild=winner)
-        return staged.select(*kept, F.col("_wild.stem").alias("stem"), F.col("_wild.category").alias("wildcard_category"))
-    winners = wildcard_winners(df.select(host_col), rule_set, host_col)
-    joined = df.join(winners, host_col, "left")
-    if only_if_null:
-        joined = joined.withColumn(
-            "wildcard_category", F.when(F.col(only_if_null).isNull(), F.col("wildcard_category"))
-        ).withColumn("stem", F.when(F.col(only_if_null).isNull(), F.col("stem")))
-    return joined
+    applies = host.isNotNull() & F.col(only_if_null).isNull() if only_if_null else host.isNotNull()
+    kept = [c for c in df.columns if c not in ("stem", "wildcard_category")]
+    staged = evaluate_once(df.select(*kept), _wild=F.when(applies, rule_set.first_wildcard(host)))
+    return staged.select(*kept, F.col("_wild.stem").alias("stem"), F.col("_wild.category").alias("wildcard_category"))
 
 
 def attach_categories(df: DataFrame, rule_set: RuleSet, host_col: str = "host", keep_rule: bool = False) -> DataFrame:
@@ -142,21 +84,10 @@ def wildcard_candidates(hosts: DataFrame, rule_set: RuleSet) -> DataFrame:
     The lists are bounded by the number of wildcard rules that occur inside one host.
     """
     others = [c for c in hosts.columns if c != "host"]
-    if rule_set.inline_wildcards:
-        staged = hosts.select("host", *others, rule_set.all_wildcards("host").alias("_m"))
-        return staged.select(
-            "host",
-            *others,
-            F.transform("_m", lambda r: r["stem"]).alias("stems"),
-            F.transform("_m", lambda r: r["category"]).alias("categories"),
-        )
-    found = _substring_matches(hosts, rule_set).select(
-        "host", F.struct(_wildcard_priority(F.col("stem")).alias("priority"), "stem", "category").alias("r")
-    )
-    grouped = found.groupBy("host").agg(F.sort_array(F.collect_list("r")).alias("_rs"))
-    return hosts.join(grouped, "host", "left").select(
+    staged = evaluate_once(hosts.select("host", *others), _m=rule_set.all_wildcards(F.col("host")))
+    return staged.select(
         "host",
         *others,
-        F.coalesce(F.transform("_rs", lambda r: r["stem"]), F.array().cast("array<string>")).alias("stems"),
-        F.coalesce(F.transform("_rs", lambda r: r["category"]), F.array().cast("array<string>")).alias("categories"),
+        F.transform("_m", lambda r: r["stem"]).alias("stems"),
+        F.transform("_m", lambda r: r["category"]).alias("categories"),
     )

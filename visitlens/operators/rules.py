@@ -7,8 +7,8 @@ an exact host repeats, the first line wins; when a stem repeats, the last
 line wins.
 
 The rule table is a dimension: it does not grow with the log. ``RuleSet``
-still measures it before choosing to broadcast it, and switches to
-shuffle-based matching beyond fixed limits.
+still measures the exact rules before choosing to broadcast them. Wildcard
+rules are tested on every row, however many there are.
 """
 
 from __future__ import annotations
@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from visitlens.functions.text import sql_identifier, sql_string, strip_trailing_tabs, tab_fields
+from visitlens.functions.text import strip_trailing_tabs, tab_fields
 
 # Rules at most this many are broadcast for the exact-host join (a hash table of
 # a few tens of megabytes at typical host lengths).
 EXACT_BROADCAST_LIMIT = 500_000
-# Stems at most this many are tested inline on every click; beyond it, distinct
-# hosts are matched by an equi-join on their substrings.
-WILDCARD_INLINE_LIMIT = 256
+# Stands between stems when they are handed to Spark as one value; no line of text holds it.
+_BETWEEN = "\x00"
 
 
 def load_rules(rule_lines: DataFrame) -> DataFrame:
@@ -81,11 +80,6 @@ def audit_rules(rule_lines: DataFrame) -> DataFrame:
     return malformed.unionByName(duplicates)
 
 
-def _wildcard_priority(stem: Column) -> Column:
-    """Sort key putting the winning stem first: longest, then smallest in binary order."""
-    return F.struct((-F.length(stem)).alias("neg_length"), stem.alias("stem"))
-
-
 def _winner_first(rules: list[tuple[str, str]]) -> list[tuple[str, str]]:
     """(stem, category) pairs, longest stem first, ties by code point (binary UTF-8) order."""
     return sorted(rules, key=lambda r: (-len(r[0]), r[0]))
@@ -93,74 +87,43 @@ def _winner_first(rules: list[tuple[str, str]]) -> list[tuple[str, str]]:
 
 @dataclass
 class RuleSet:
-    """Resolved rules plus the measured sizes that decide how they are matched.
+    """Resolved rules, the measured number of exact ones, and the wildcard rules, winner first.
 
-    When there are at most ``WILDCARD_INLINE_LIMIT`` wildcard rules, they are
-    fetched once (a bounded handful of rows, like a broadcast) and turned into
-    literal expressions tested on each row inside generated code.
+    Wildcard rules are fetched once and become a single array value in the
+    plan, which is searched where a row is read. That needs no shuffle and
+    works alike in batches and streams.
     """
 
     resolved: DataFrame
     exact_count: int
-    wildcard_count: int
-    wildcard_rules: list[tuple[str, str]] | None = None
+    wildcard_rules: list[tuple[str, str]]
 
     @classmethod
     def from_lines(cls, rule_lines: DataFrame) -> RuleSet:
         rules = load_rules(rule_lines)
-        counts = rules.agg(
-            F.count_if(~F.col("is_wildcard")).alias("exact"), F.count_if(F.col("is_wildcard")).alias("wildcard")
-        ).first()
-        # Counts of parsed lines bound the resolved rules from above.
-        exact_count, wildcard_count = int(counts["exact"]), int(counts["wildcard"])
+        # The count of parsed lines bounds the resolved rules from above.
+        exact_count = rules.where(~F.col("is_wildcard")).count()
         resolved = resolve_rules(rules)
-        inline = None
-        if wildcard_count <= WILDCARD_INLINE_LIMIT:
-            rows = resolved.where(F.col("is_wildcard")).select("match_key", "category").collect()
-            inline = _winner_first([(r["match_key"], r["category"]) for r in rows])
-        return cls(resolved, exact_count, wildcard_count, inline)
+        rows = resolved.where(F.col("is_wildcard")).select("match_key", "category").collect()
+        return cls(resolved, exact_count, _winner_first([(r["match_key"], r["category"]) for r in rows]))
 
     @property
     def broadcast_exact(self) -> bool:
         return self.exact_count <= EXACT_BROADCAST_LIMIT
 
-    @property
-    def inline_wildcards(self) -> bool:
-        return self.wildcard_rules is not None
-
     def exact(self) -> DataFrame:
         """``(match_key, category)`` of the effective exact rules."""
         return self.resolved.where(~F.col("is_wildcard")).select("match_key", "category")
 
-    def wildcards(self) -> DataFrame:
-        """``(stem, category)`` of the effective wildcard rules."""
-        return self.resolved.where(F.col("is_wildcard")).select(F.col("match_key").alias("stem"), "category")
-
-    def first_wildcard(self, host_col: str) -> Column:
-        """``struct(stem, category)`` of the winning stem inside the host, else null (inline plan only).
-
-        A ``CASE`` chain of ``instr`` tests in winner order, written as one SQL
-        expression so it is built in a single call and compiled into the
-        generated code.
-        """
-        host = sql_identifier(host_col)
-        branches = [
-            f"WHEN instr({host}, {sql_string(stem)}) > 0 "
-            f"THEN named_struct('stem', {sql_string(stem)}, 'category', {sql_string(category)})"
-            for stem, category in self.wildcard_rules or []
-        ]
-        if not branches:
-            return F.lit(None).cast("struct<stem:string,category:string>")
-        return F.expr("CASE " + " ".join(branches) + " END")
-
-    def all_wildcards(self, host_col: str) -> Column:
-        """Array of ``struct(stem, category)`` for every stem inside the host, winner first (inline plan only)."""
-        host = sql_identifier(host_col)
-        hits = [
-            f"IF(instr({host}, {sql_string(stem)}) > 0, "
-            f"named_struct('stem', {sql_string(stem)}, 'category', {sql_string(category)}), NULL)"
-            for stem, category in self.wildcard_rules or []
-        ]
-        if not hits:
+    def all_wildcards(self, host: Column) -> Column:
+        """Array of ``struct(stem, category)`` for every stem inside the host, winner first."""
+        if not self.wildcard_rules:
             return F.array().cast("array<struct<stem:string,category:string>>")
-        return F.expr("array_compact(array(" + ", ".join(hits) + "))")
+        stems, categories = (F.split(F.lit(_BETWEEN.join(column)), _BETWEEN) for column in zip(*self.wildcard_rules))
+        # Both arrays are constants, so they are put together once, not for each row.
+        found = F.filter(F.arrays_zip(stems, categories), lambda rule: F.instr(host, rule["0"]) > 0)
+        return found.cast("array<struct<stem:string,category:string>>")
+
+    def first_wildcard(self, host: Column) -> Column:
+        """``struct(stem, category)`` of the winning stem inside the host, else null."""
+        return F.get(self.all_wildcards(host), 0)

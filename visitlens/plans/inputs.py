@@ -29,6 +29,10 @@ class LogTables:
             self._rules = RuleSet.from_lines(self.rule_lines())
         return self._rules
 
+    def proposed_rules(self) -> RuleSet:
+        """The rule file that may replace the present one."""
+        return RuleSet.from_lines(tables.read_table(self.spark, self.tables_dir, tables.PROPOSED_RULES))
+
     def merge_lines(self, *columns: str) -> DataFrame:
         return tables.merge_lines(self.spark, self.tables_dir, *columns)
 

@@ -288,14 +288,15 @@ def weekly_category_retention(visits: DataFrame) -> DataFrame:
     """``(category, week_start, users, returning)``: users active in the category that ISO week,
     and how many of them are active in it again the following week.
 
-    An equi-join of (uid, category, week) with itself shifted by one week:
-    each side has one row per user, category and week, so no pairs multiply.
+    One row per user, category and week is left before the user's next week is
+    looked up, so the log is read once and no user's rows grow beyond the
+    number of weeks.
     """
     weeks = visits.select("uid", "category", F.trunc("day", "week").alias("week_start")).distinct()
-    following = weeks.select("uid", "category", F.date_sub("week_start", 7).alias("week_start"), F.lit(True).alias("_back"))
-    joined = weeks.join(following, ["uid", "category", "week_start"], "left")
-    return joined.groupBy("category", "week_start").agg(
-        F.count(F.lit(1)).alias("users"), F.count("_back").alias("returning")
+    following = F.lead("week_start").over(Window.partitionBy("uid", "category").orderBy("week_start"))
+    back = weeks.withColumn("_back", following == F.date_add("week_start", 7))
+    return back.groupBy("category", "week_start").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if("_back").alias("returning")
     )
 
 

@@ -21,8 +21,8 @@ from visitlens.operators.parse import parse_clicks
 from visitlens.operators.rules import RuleSet
 from visitlens.operators.visits import annotated_lines, category_visits
 from visitlens.plans.inputs import open_tables
-from visitlens.plans.reports import DEFAULT_MIN_DAYS, category_audience
-from visitlens.session import fresh_work_path
+from visitlens.plans.reports import DEFAULT_MIN_DAYS, audience_with_total_of_marks, category_audience, user_marks
+from visitlens.session import checkpoint_root, fresh_work_path
 from visitlens.sources.paths import path_exists
 from visitlens.sources.text_files import read_rule_file, scan_lines
 from visitlens.sources.tsv import read_pairs, read_tsv, write_lines, write_tsv
@@ -124,18 +124,20 @@ def audience_with_total_job(
 
     ``output/habitual_pairs`` holds ``category<TAB>uid`` lines, ``output/user_total``
     the distinct-user total as a bare integer line, and ``output/merged_counts``
-    the count merge of both: category audiences plus the ``AllUIDCount`` total.
+    category audiences plus the ``AllUIDCount`` total. The log is read once.
     """
     paths = _check_inputs(inputs)
     _check_partitions(partitions)
     _check_outputs_free(spark, output)
     pairs_path, total_path, merged_path = (f"{output}/{n}" for n in ("habitual_pairs", "user_total", "merged_counts"))
     rules = load_rule_file(spark, rules_path)
-    lines = scan_lines(spark, paths)
-    export_habitual_users(category_visits(lines, rules, tz), pairs_path, min_days)
-    total = count_users(parse_clicks(lines, keep=()))
-    write_lines(total.select(F.col("users").cast("string").alias("line")).coalesce(1), total_path)
-    return count_merge_job(spark, [pairs_path, total_path], merged_path, partitions)
+    checkpoint_root(spark)
+    marks = user_marks(scan_lines(spark, paths), rules, tz).checkpoint(eager=True)
+    export_habitual_users(marks.where("is_visit"), pairs_path, min_days)
+    total = marks.agg(F.count_distinct("uid").cast("string").alias("line"))
+    write_lines(total, total_path)
+    write_tsv(audience_with_total_of_marks(marks, min_days), merged_path, "category", partitions, "users")
+    return read_tsv(spark, merged_path, "category", "users")
 
 
 def ingest_click_lines(click_lines: DataFrame, rule_set: RuleSet, output: str, tz: str = "UTC") -> None:
@@ -181,7 +183,7 @@ def run_write_tsv(spark: SparkSession, tables_dir: str, partitions: int = 4) ->
     t = open_tables(spark, tables_dir)
     output = fresh_work_path(spark, "audience-tsv")
     write_tsv(category_audience(t.clicks(), t.rules()), output, "category", partitions, "users")
-    return spark.read.text(output).select(F.col("value").alias("line"))
+    return spark.read.text(output, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def run_habitual_users_export(spark: SparkSession, tables_dir: str) -> DataFrame:

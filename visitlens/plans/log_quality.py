@@ -20,8 +20,6 @@ from visitlens.plans.reports import category_audience
 
 NAME_TOKEN = "urldatav2"
 DUPLICATE_SALTS = 64
-# Repeated-text hashes at most this many (8 bytes each) are broadcast.
-REPEATED_HASH_BROADCAST_LIMIT = 4_000_000
 
 
 def named_file_rows(click_lines: DataFrame, token: str = NAME_TOKEN) -> DataFrame:
@@ -68,8 +66,7 @@ def duplicate_click_lines(click_lines: DataFrame, salts: int = DUPLICATE_SALTS)
     First, 64-bit hashes of the texts are counted (eight bytes per row cross
     the shuffle, pre-aggregated per task) and only rows whose hash occurs at
     least twice go on; a collision can only let a unique text through, never
-    drop a repeated one, and the exact grouping below removes it again. The
-    set of repeated hashes is broadcast when its measured size allows.
+    drop a repeated one, and the exact grouping below removes it again.
 
     The remaining rows are clustered once by ``(line, file_name, salt)``,
     where the salt is a hash of the byte offset: all copies of one position
@@ -85,8 +82,6 @@ def duplicate_click_lines(click_lines: DataFrame, salts: int = DUPLICATE_SALTS)
         .where(F.col("_n") >= 2)
         .select("_h")
     )
-    if repeated.count() <= REPEATED_HASH_BROADCAST_LIMIT:
-        repeated = F.broadcast(repeated)
     candidates = click_lines.withColumn("_h", text_hash).join(repeated, "_h", "left_semi")
     salt = F.pmod(F.xxhash64("byte_offset"), F.lit(salts))
     clustered = candidates.select("line", "file_name", "byte_offset", salt.alias("_salt")).repartition(

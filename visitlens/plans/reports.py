@@ -32,7 +32,7 @@ def category_audience(click_lines: DataFrame, rule_set: RuleSet, min_days: int =
     return category_audience_of_visits(category_visits(click_lines, rule_set, tz), min_days)
 
 
-def _user_marks(click_lines: DataFrame, rule_set: RuleSet, tz: str) -> DataFrame:
+def user_marks(click_lines: DataFrame, rule_set: RuleSet, tz: str) -> DataFrame:
     """Distinct ``(uid, category, day)`` over all parsed lines; category and day are null off visits.
 
     Both the habitual audience (rows with a category) and the distinct-user
@@ -50,22 +50,26 @@ def _user_marks(click_lines: DataFrame, rule_set: RuleSet, tz: str) -> DataFrame
     return evaluate_once(marks, is_visit=F.col("category").isNotNull())
 
 
-def _audience_and_total(click_lines: DataFrame, rule_set: RuleSet, min_days: int, tz: str):
-    marks = _user_marks(click_lines, rule_set, tz)
+def _audience_and_total(marks: DataFrame, min_days: int):
     audience = category_audience_of_visits(marks.where("is_visit"), min_days)
     total = marks.agg(F.count_distinct("uid").cast("bigint").alias("users"))
     return audience, total
 
 
+def audience_with_total_of_marks(marks: DataFrame, min_days: int = DEFAULT_MIN_DAYS) -> DataFrame:
+    """``audience_with_total`` from the set that ``user_marks`` builds."""
+    audience, total = _audience_and_total(marks, min_days)
+    rows = audience.unionByName(total.select(F.lit(TOTAL_KEY).alias("category"), "users"))
+    return rows.groupBy("category").agg(F.sum("users").cast("bigint").alias("users"))
+
+
 def audience_with_total(click_lines: DataFrame, rule_set: RuleSet, min_days: int = DEFAULT_MIN_DAYS, tz: str = "UTC") -> DataFrame:
     """Category audience plus an ``AllUIDCount`` row holding the distinct-user total.
 
     A category literally named ``AllUIDCount`` is added into that row, as the
     count merge would do.
     """
-    audience, total = _audience_and_total(click_lines, rule_set, min_days, tz)
-    rows = audience.unionByName(total.select(F.lit(TOTAL_KEY).alias("category"), "users"))
-    return rows.groupBy("category").agg(F.sum("users").cast("bigint").alias("users"))
+    return audience_with_total_of_marks(user_marks(click_lines, rule_set, tz), min_days)
 
 
 def classified_user_total(visits: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def category_share(click_lines: DataFrame, rule_set: RuleSet, min_days: int = DE
     are unioned; the total is then spread over the few category rows with an
     unpartitioned window (one row per category plus one).
     """
-    audience, total = _audience_and_total(click_lines, rule_set, min_days, tz)
+    audience, total = _audience_and_total(user_marks(click_lines, rule_set, tz), min_days)
     rows = (
         audience.withColumn("_total", F.lit(False))
         .unionByName(total.select(F.lit(None).cast("string").alias("category"), "users", F.lit(True).alias("_total")))

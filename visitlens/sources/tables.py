@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CLICK_LINES = "click_lines"
 HOST_RULES = "host_rules"
 MERGE_LINES = "merge_lines"
+PROPOSED_RULES = "proposed_rules"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -25,6 +26,7 @@ def table_path(tables_dir: str, name: str) -> str:
 SCHEMAS = {
     CLICK_LINES: "file_name string, byte_offset bigint, file_time timestamp, line string",
     HOST_RULES: "line_no bigint, line string",
+    PROPOSED_RULES: "line_no bigint, line string",
     MERGE_LINES: "file_name string, line string",
 }
 

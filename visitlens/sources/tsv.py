@@ -38,7 +38,7 @@ def write_lines(df: DataFrame, path: str, column: str = "line") -> None:
 
 def read_tsv(spark: SparkSession, path: str, key: str = "category", value: str = "users") -> DataFrame:
     """Read ``key<TAB>count`` lines back, splitting at the first tab."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     return raw.select(
         F.substring_index("value", "\t", 1).alias(key),
         F.substring(F.col("value"), F.instr("value", "\t") + 1, 1 << 30).cast("bigint").alias(value),
@@ -47,7 +47,7 @@ def read_tsv(spark: SparkSession, path: str, key: str = "category", value: str =
 
 def read_pairs(spark: SparkSession, path: str, first: str = "category", second: str = "uid") -> DataFrame:
     """Read ``a<TAB>b`` lines back as two string columns, split at the first tab."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     return raw.select(
         F.substring_index("value", "\t", 1).alias(first),
         F.substring(F.col("value"), F.instr("value", "\t") + 1, 1 << 30).alias(second),
