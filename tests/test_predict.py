@@ -12,7 +12,7 @@ def test_held_out_accuracy_beats_majority_guess(spark, sf001):
     t = open_tables(spark, sf001)
     row = held_out_accuracy(t.clicks("line"), t.rules()).first()
     assert row.held_out_hosts > 100
-    assert row.accuracy > 0.5
+    assert row.accuracy > 0.7
     assert row.accuracy > 2 * row.majority_accuracy
 
 

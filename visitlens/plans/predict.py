@@ -3,16 +3,15 @@
 A multinomial naive Bayes model over host tokens, computed entirely with
 Spark aggregations and joins:
 
-* tokens of a host: its dot-separated labels (``h:news``) and the first path
-  segment of the URLs seen on it (``p:read``), each counted once per host;
+* tokens of a host: its dot-separated labels (``h:news``), and the words of the
+  URL paths (``p:read``) and page titles (``t:scores``) seen on it, each counted
+  once per host;
 * training hosts: distinct log hosts with a rule category;
 * per category: the log prior and Laplace-smoothed log likelihoods of tokens.
 
 A host's score for a category is its prior plus the likelihoods of its
 tokens in the vocabulary. Categories come from the rule file, so per-host
-score arrays are bounded by the number of categories. The token-statistics
-table is broadcast only when its measured size is small; otherwise the join
-shuffles on the token, with adaptive skew splitting for common tokens.
+score arrays are bounded by the number of categories.
 """
 
 from __future__ import annotations
@@ -26,19 +25,46 @@ from visitlens.operators.rules import RuleSet
 from visitlens.plans.inputs import open_tables
 from visitlens.session import checkpoint_root
 
-STATS_BROADCAST_LIMIT = 1_000_000
+# Added to every count of a token in a category.
+SMOOTHING = 0.1
+_WORD = r"[\p{L}\p{N}]+"
 
 
-def host_tokens(hosted: DataFrame) -> DataFrame:
-    """Distinct ``(host, token)`` pairs from host labels and first URL path segments."""
-    labels = hosted.select("host", F.explode(F.split("host", r"\.")).alias("_t")).select(
-        "host", F.concat(F.lit("h:"), "_t").alias("token")
+def host_facts(click_lines: DataFrame, rule_set: RuleSet) -> DataFrame:
+    """``(host, category, match_kind, token, lines)``: every token of each host, and on how many lines.
+
+    Users are tokens too (``u:<uid>``), one for each line, so that one pass
+    over the log also yields the lines and users of a host.
+    """
+    parsed = with_host(parse_clicks(click_lines, keep=())).where(F.col("host").isNotNull())
+    marked = lambda mark, words: F.transform(words, lambda word: F.concat(F.lit(mark), word))
+    path = F.regexp_extract("url", r"^[^/]*//[^/]*/([^?#]*)", 1)
+    words = lambda text: F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+    tokens = F.concat(
+        F.array(F.concat(F.lit("u:"), "uid")),
+        F.array_distinct(
+            F.concat(
+                marked("h:", F.filter(F.split("host", r"\."), lambda label: label != "")),
+                marked("p:", words(path)),
+                marked("t:", words(F.coalesce("title", F.lit("")))),
+            )
+        ),
+    )
+    counted = parsed.select("host", F.explode(tokens).alias("token")).groupBy("host", "token").agg(
+        F.count(F.lit(1)).alias("lines")
     )
-    segment = F.regexp_extract(F.split_part(F.col("url"), F.lit("/"), F.lit(4)), r"^([^?#]*)", 1)
-    paths = hosted.select("host", segment.alias("_t")).where(F.col("_t") != "").select(
-        "host", F.concat(F.lit("p:"), "_t").alias("token")
+    return _materialize(attach_categories(counted, rule_set))
+
+
+def _words_of(facts: DataFrame) -> DataFrame:
+    return facts.where(~F.col("token").startswith("u:")).select("host", "token")
+
+
+def _hosts_of(facts: DataFrame) -> DataFrame:
+    """``(host, category, match_kind, lines, users)``."""
+    return facts.where(F.col("token").startswith("u:")).groupBy("host", "category", "match_kind").agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("users")
     )
-    return labels.unionByName(paths).where(F.col("token") != "h:").distinct()
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -69,19 +95,20 @@ def train_and_predict(tokens: DataFrame, labels: DataFrame, targets: DataFrame)
     categories = priors.join(per_category, "category", "left").select(
         "category",
         (F.log(F.col("_hosts")) - F.log(total_hosts)).alias("log_prior"),
-        (-F.log(F.coalesce("_total", F.lit(0)) + vocab_size)).alias("unseen"),
+        (F.log(F.lit(SMOOTHING)) - F.log(F.coalesce("_total", F.lit(0)) + SMOOTHING * vocab_size)).alias("unseen"),
     )
-    # log p(t|c) = log(n + 1) - log(N_c + V); its gain over an unseen token of c is log(n + 1).
-    stats = counts.select("token", "category", F.log(F.col("_n") + 1).alias("gain"))
-    # The vocabulary is no larger than the statistics table, so one measured
-    # bound covers both; common tokens (a shared top-level label) would
-    # otherwise be hot keys of shuffled joins.
-    if stats.count() <= STATS_BROADCAST_LIMIT:
-        stats, vocabulary = F.broadcast(stats), F.broadcast(vocabulary)
-
+    # log p(t|c) = log(n + s) - log(N_c + s V); its gain over an unseen token of c is log(n / s + 1).
+    stats = counts.select("token", "category", F.log(F.col("_n") / SMOOTHING + 1).alias("gain"))
     target_tokens = targets.select("host").join(tokens, "host").join(vocabulary, "token")
-    known = target_tokens.groupBy("host").agg(F.count(F.lit(1)).alias("n_known"))
-    gains = target_tokens.join(stats, "token").groupBy("host", "category").agg(F.sum("gain").alias("gain"))
+    # A host has few labels but any number of words: the words of a kind share one vote.
+    kind = F.substring("token", 1, 2)
+    votes = target_tokens.groupBy("host", kind.alias("_kind")).agg((1 / F.count(F.lit(1))).alias("_vote"))
+    votes = votes.withColumn("_vote", F.when(F.col("_kind") == "h:", 1.0).otherwise(F.col("_vote")))
+    target_tokens = target_tokens.withColumn("_kind", kind).join(votes, ["host", "_kind"])
+    known = target_tokens.groupBy("host").agg(F.sum("_vote").alias("n_known"))
+    gains = target_tokens.join(stats, "token").groupBy("host", "category").agg(
+        F.sum(F.col("gain") * F.col("_vote")).alias("gain")
+    )
     gain_maps = gains.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("category", "gain"))).alias("_g"))
 
     category_rows = categories.agg(F.sort_array(F.collect_list(F.struct("category", "log_prior", "unseen"))).alias("c"))
@@ -91,7 +118,7 @@ def train_and_predict(tokens: DataFrame, labels: DataFrame, targets: DataFrame)
         .join(gain_maps, "host", "left")
         .withColumn("_cats", category_rows.select("c").scalar())
     )
-    n = F.coalesce(F.col("n_known"), F.lit(0))
+    n = F.coalesce(F.col("n_known"), F.lit(0.0))
     scores = F.transform(
         "_cats",
         lambda c: F.struct(
@@ -110,33 +137,27 @@ def train_and_predict(tokens: DataFrame, labels: DataFrame, targets: DataFrame)
 
 def predict_host_category(click_lines: DataFrame, rule_set: RuleSet) -> DataFrame:
     """``(host, category, probability, lines, users)`` for every log host no rule classifies."""
-    hosted = with_host(parse_clicks(click_lines, keep=())).where(F.col("host").isNotNull())
-    classified_rows = attach_categories(hosted, rule_set)
-    per_host = _materialize(
-        classified_rows.groupBy("host").agg(
-            F.first("category", ignorenulls=True).alias("category"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("uid").cast("bigint").alias("users"),
-        )
-    )
-    tokens = _materialize(host_tokens(hosted))
-    labels = per_host.where(F.col("category").isNotNull()).select("host", "category")
-    targets = per_host.where(F.col("category").isNull()).select("host", "lines", "users")
-    predicted = train_and_predict(tokens, labels, targets)
+    facts = host_facts(click_lines, rule_set)
+    hosts = _hosts_of(facts)
+    labels = hosts.where(F.col("category").isNotNull()).select("host", "category")
+    targets = hosts.where(F.col("category").isNull()).select("host", "lines", "users")
+    predicted = train_and_predict(_words_of(facts), labels, targets)
     return predicted.join(targets, "host").select("host", "category", "probability", "lines", "users")
 
 
 def held_out_accuracy(click_lines: DataFrame, rule_set: RuleSet, folds: int = 5) -> DataFrame:
-    """Accuracy on classified hosts held out of training (one fold in ``folds``, by host hash),
-    next to the accuracy of always guessing the most common training category."""
-    hosted = with_host(parse_clicks(click_lines, keep=())).where(F.col("host").isNotNull())
-    labelled = _materialize(
-        attach_categories(hosted.select("host").distinct(), rule_set).where(F.col("category").isNotNull())
-    )
-    fold = F.pmod(F.xxhash64("host"), F.lit(folds))
-    train = labelled.where(fold != 0).select("host", "category")
-    test = labelled.where(fold == 0).select("host", F.col("category").alias("truth"))
-    predicted = train_and_predict(_materialize(host_tokens(hosted)), train, test.select("host"))
+    """Accuracy on hosts held out of training (one fold in ``folds``, by host hash), next to the accuracy
+    of always guessing the most common training category.
+
+    Only hosts with an exact rule are tested: those of a wildcard rule share
+    its stem with training hosts, which hosts without a rule never do.
+    """
+    facts = host_facts(click_lines, rule_set)
+    labelled = _materialize(_hosts_of(facts).where(F.col("category").isNotNull()))
+    held_out = F.pmod(F.xxhash64("host"), F.lit(folds)) == 0
+    train = labelled.where(~held_out).select("host", "category")
+    test = labelled.where(held_out & (F.col("match_kind") == "exact")).select("host", F.col("category").alias("truth"))
+    predicted = train_and_predict(_words_of(facts), train, test.select("host"))
     majority = train.groupBy("category").count().orderBy(F.desc("count"), "category").limit(1).select("category").scalar()
     return predicted.join(test, "host").agg(
         F.avg((F.col("category") == F.col("truth")).cast("double")).alias("accuracy"),
