@@ -11,14 +11,16 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from helpers import click_table, rule_set
+from helpers import rule_set
 from pyspark.sql import functions as F
 
 from visitlens.operators.audience import count_users
 from visitlens.operators.parse import parse_clicks
 from visitlens.operators.visits import audit_clicks
-from visitlens.plans.incremental import AudienceState
+from visitlens.plans import incremental
+from visitlens.plans.incremental import AudienceState, unmerged_rounds
 from visitlens.plans.reports import category_audience
+from visitlens.sources.tables import click_lines
 from visitlens.streaming.queries import AudienceStream, HourlyClicksStream, RejectionStream, UserCountStream
 from visitlens.streaming.sources import landed_click_files
 
@@ -68,8 +70,9 @@ def _land(spark, folder, files, which):
 
 
 def _batch_clicks(spark, files, which):
-    rows = [(f"f{i}", k, text) for i in which for k, text in enumerate(files[i])]
-    return spark.createDataFrame(rows, "file_name string, byte_offset bigint, line string")
+    stamp = lambda i: dt.datetime.fromtimestamp(BASE + (i + 1) * DAY + 600, dt.timezone.utc)
+    rows = [(f"f{i}", k, stamp(i), text) for i in which for k, text in enumerate(files[i])]
+    return spark.createDataFrame(rows, "file_name string, byte_offset bigint, file_time timestamp, line string")
 
 
 def _pairs(df, *cols):
@@ -86,6 +89,9 @@ def test_audience_stream_restarts_without_loss(spark, rules, tmp_path):
     stream.start(landed_click_files(spark, landing, 1), rules).awaitTermination()
     expected = category_audience(_batch_clicks(spark, files, range(5)), rules)
     assert _pairs(stream.audience(spark), "category", "users") == _pairs(expected, "category", "users")
+    # Users who come back in later batches are written once.
+    pairs = _pairs(spark.read.parquet(stream.pairs_path), "category", "uid")
+    assert pairs == [("news", "u1"), ("news", "u3"), ("video", "u2")]
 
 
 def test_user_count_stream_never_decreases(spark, tmp_path):
@@ -143,8 +149,11 @@ def test_hourly_stream_drops_late_rows_and_matches_row_by_row_rule(spark, rules,
     assert got == expected
     late_hour = dt.datetime.fromtimestamp(BASE, dt.timezone.utc).replace(tzinfo=None)
     assert got[(late_hour, "news")] == 1
-    emitted = stream.emitted(spark)
-    assert emitted.groupBy("window_start", "category").count().where(F.col("count") > 1).count() == 0
+    # Exactly the windows that ended two days before the newest visit are final, each emitted once.
+    closed = lambda start: start.replace(tzinfo=dt.timezone.utc).timestamp() + HOUR <= newest - 2 * DAY
+    final = sorted((start, category, n) for (start, category), n in expected.items() if closed(start))
+    assert 0 < len(final) < len(expected)
+    assert _pairs(stream.emitted(spark), "window_start", "category", "visits") == final
 
 
 def test_incremental_state_merges_and_reapplies_safely(spark, rules, tmp_path):
@@ -162,9 +171,58 @@ def test_incremental_state_merges_and_reapplies_safely(spark, rules, tmp_path):
     assert restarted.user_days().count() == before
 
 
-def test_streams_accept_the_click_table_schema(spark, tmp_path):
-    clicks = click_table(spark, ["x"])
-    assert {"file_name", "byte_offset", "line"} <= set(clicks.columns)
+def test_incremental_audience_is_known_after_each_delivery(spark, rules, tmp_path):
+    files = _deliveries()
+    state = AudienceState(spark, str(tmp_path / "state"), rules)
+    state.merge(_batch_clicks(spark, files, [0, 1]))
+    state.merge(_batch_clicks(spark, files, [2, 3, 4]))
+    changes = sorted((r.file_name, r.category, r.users) for r in state.audience_by_delivery().collect())
+    for last in range(5):
+        known = {category: users for name, category, users in changes if name <= f"f{last}"}
+        expected = category_audience(_batch_clicks(spark, files, range(last + 1)), rules)
+        assert sorted(known.items()) == _pairs(expected, "category", "users")
+
+
+def test_incremental_merge_resumes_after_a_stop_between_its_writes(spark, rules, tmp_path, monkeypatch):
+    files = _deliveries()
+    log = _batch_clicks(spark, files, range(5))
+    state = AudienceState(spark, str(tmp_path / "state"), rules)
+    state.merge(_batch_clicks(spark, files, [0, 1]))
+
+    def stop(self, pending, batch):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(AudienceState, "_record_files", stop)
+        with pytest.raises(RuntimeError):
+            state.merge(_batch_clicks(spark, files, [2, 3]))
+    written = state.user_days().count()
+    resumed = AudienceState(spark, str(tmp_path / "state"), rules)
+    rounds = unmerged_rounds(log, resumed.merged_files(), 2)
+    assert [sorted(r.file_name for r in part.select("file_name").distinct().collect()) for part in rounds] == [["f2", "f3"], ["f4"]]
+    resumed.merge(rounds[0])
+    assert resumed.user_days().count() == written
+    resumed.merge(rounds[1])
+    assert _pairs(resumed.audience(), "category", "users") == _pairs(category_audience(log, rules), "category", "users")
+    assert unmerged_rounds(log, resumed.merged_files(), 2) == []
+
+
+def test_incremental_merge_of_many_days_reads_the_whole_state(spark, rules, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_NAMED_DAYS", 1)
+    files = _deliveries()
+    state = AudienceState(spark, str(tmp_path / "state"), rules)
+    state.merge(_batch_clicks(spark, files, [0, 1, 2]))
+    before = state.user_days().count()
+    again = _batch_clicks(spark, files, [0, 1, 2]).withColumn("file_name", F.concat(F.lit("copy-"), "file_name"))
+    state.merge(again)
+    assert state.user_days().count() == before
+
+
+def test_delivery_rounds_are_cut_in_the_scan(spark, data_root):
+    clicks = click_lines(spark, f"{data_root}/sf0.001", "file_name", "file_time", "line")
+    nothing = spark.createDataFrame([], "file_name string, batch bigint")
+    plan = unmerged_rounds(clicks, nothing, 7)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_time" in plan and "LessThan(file_time" in plan
 
 
 def test_text_landing_source_reads_every_line(spark, tmp_path):

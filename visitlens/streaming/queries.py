@@ -25,16 +25,18 @@ from visitlens.sources.paths import path_exists
 
 
 PAIRS_SCHEMA = "category string, uid string, batch_id bigint"
-WINDOW_SCHEMA = "window_start timestamp, category string, visits bigint, max_ts bigint, batch_id bigint"
+AUDIENCE_SCHEMA = "category string, users bigint, batch_id bigint"
+OPEN_SCHEMA = "window_start timestamp, category string, visits bigint, max_ts bigint"
+WINDOW_SCHEMA = f"{OPEN_SCHEMA}, batch_id bigint, open boolean"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the ``batch_id`` partition of the table at ``path`` with ``df``."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, *inner: str) -> None:
+    """Replace the ``batch_id`` partition of the table at ``path`` with ``df``, split further by ``inner``."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *inner)
         .parquet(path)
     )
 
@@ -58,9 +60,10 @@ class AudienceStream:
     late click still counts on its own day). Like every streaming
     aggregation it is pre-aggregated in each task before the state shuffle,
     so a default cookie holding a large share of the lines reaches the state
-    as one row per task. Each batch appends the pairs now at ``min_days`` or
-    more to ``habitual_pairs`` and writes a new snapshot of the small
-    ``audience`` table under its batch id; readers take the latest snapshot.
+    as one row per task. Each batch appends the pairs that reach ``min_days``
+    in it to ``habitual_pairs``, which holds every pair once, and adds their
+    counts to the last snapshot of the small ``audience`` table; readers take
+    the latest snapshot.
     """
 
     state_dir: str
@@ -80,20 +83,36 @@ class AudienceStream:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            reached = batch.where(F.size("days") >= self.min_days).select("category", "uid")
-            _write_batch(reached, self.pairs_path, batch_id)
+            reached = batch.where(F.size("days") >= self.min_days).select("category", "uid").persist()
+            try:
+                # Earlier pairs are scanned against the few of this batch, not shuffled or written again.
+                earlier = self._pairs(spark).where(F.col("batch_id") < batch_id).select("category", "uid")
+                known = earlier.join(reached, ["category", "uid"], "left_semi")
+                _write_batch(reached.join(known, ["category", "uid"], "left_anti"), self.pairs_path, batch_id)
+            finally:
+                reached.unpersist()
+            added = count_by_key(self._pairs(spark).where(F.col("batch_id") == batch_id), "category", "users")
+            total = added.union(self._snapshot(spark, batch_id - 1)).groupBy("category").agg(F.sum("users").alias("users"))
             # A new snapshot per batch: readers never see a table half rewritten.
-            _write_batch(self.audience_from_pairs(spark), self.audience_path, batch_id)
+            _write_batch(total.coalesce(1), self.audience_path, batch_id)
 
         return _start(day_sets, self.state_dir, process, "update", once)
 
-    def audience_from_pairs(self, spark: SparkSession) -> DataFrame:
-        pairs = spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path).select("category", "uid").distinct()
-        return count_by_key(pairs, "category", "users")
+    def _pairs(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.pairs_path):
+            return spark.createDataFrame([], PAIRS_SCHEMA)
+        return spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path)
+
+    def _snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The audience written by one batch; empty where there was none yet."""
+        path = f"{self.audience_path}/batch_id={batch_id}"
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], "category string, users bigint")
+        return spark.read.schema("category string, users bigint").parquet(path)
 
     def audience(self, spark: SparkSession) -> DataFrame:
         """The snapshot written by the latest batch."""
-        snapshots = spark.read.schema("category string, users bigint, batch_id bigint").parquet(self.audience_path)
+        snapshots = spark.read.schema(AUDIENCE_SCHEMA).parquet(self.audience_path)
         latest = snapshots.agg(F.max("batch_id")).scalar()
         return snapshots.where(F.col("batch_id") == latest).select("category", "users")
 
@@ -184,68 +203,78 @@ class HourlyClicksStream:
     batches, so the rule is applied here: inside a batch, each file's
     watermark is the running maximum over the files before it (a few rows per
     batch, broadcast back to the visits), seeded with the maximum of all
-    earlier batches. Windows are emitted, once, in the batch after which
-    their end is at or below the watermark.
+    earlier batches.
+
+    A window closes once its end is at or below the watermark; no later visit
+    can reach it. Each batch adds its counts to the windows that the batch
+    before left open, and writes the closed and the open ones side by side.
+    Closed windows are never read again, so a batch costs what it brings and
+    what is open. The newest visit always lies in an open window, so the open
+    windows also carry the watermark.
     """
 
     state_dir: str
     delay_seconds: int = 172800
 
     @property
-    def counts_path(self) -> str:
-        return f"{self.state_dir}/window_counts"
-
-    @property
-    def emitted_path(self) -> str:
-        return f"{self.state_dir}/emitted"
+    def windows_path(self) -> str:
+        return f"{self.state_dir}/windows"
 
-    def _max_before(self, spark: SparkSession, batch_id: int):
-        if not path_exists(spark, self.counts_path):
-            return None
-        earlier = spark.read.schema(WINDOW_SCHEMA).parquet(self.counts_path).where(F.col("batch_id") < batch_id)
-        return earlier.agg(F.max("max_ts")).first()[0]
+    def _left_open(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Windows still open after a batch."""
+        path = f"{self.windows_path}/batch_id={batch_id}/open=true"
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], OPEN_SCHEMA)
+        return spark.read.schema(OPEN_SCHEMA).parquet(path)
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, once: bool = True) -> StreamingQuery:
         extra = ("ts_seconds", "file_time")
         visits = category_visits(clicks, rule_set, "UTC", extra=extra).select("file_name", "category", *extra)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
+            left_open = self._left_open(batch.sparkSession, batch_id - 1)
+            prior = left_open.agg(F.max("max_ts")).first()[0]
             batch = batch.persist()
             try:
-                prior = self._max_before(spark, batch_id)
-                per_file = batch.groupBy("file_time", "file_name").agg(F.max("ts_seconds").alias("file_max"))
-                # One row per file of this batch, so an unpartitioned running window is small.
-                before = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-                earlier = F.max("file_max").over(before)
-                if prior is not None:
-                    earlier = F.greatest(earlier, F.lit(prior))
-                marks = per_file.select("file_name", (earlier - self.delay_seconds).alias("watermark"))
-                kept = batch.join(F.broadcast(marks), "file_name").where(
-                    F.col("watermark").isNull() | (F.col("ts_seconds") >= F.col("watermark"))
+                newest = batch.agg(F.max("ts_seconds")).first()[0]
+                newest = max((t for t in (prior, newest) if t is not None), default=None)
+                if newest is None:
+                    return
+                hourly = self._kept(batch, prior).groupBy(
+                    hour_start(F.col("ts_seconds")).alias("window_start"), "category"
+                ).agg(F.count(F.lit(1)).alias("visits"), F.max("ts_seconds").alias("max_ts"))
+                merged = hourly.union(left_open).groupBy("window_start", "category").agg(
+                    F.sum("visits").cast("bigint").alias("visits"), F.max("max_ts").alias("max_ts")
                 )
-                hourly = kept.groupBy(hour_start(F.col("ts_seconds")).alias("window_start"), "category").agg(
-                    F.count(F.lit(1)).alias("visits"), F.max("ts_seconds").alias("max_ts")
-                )
-                _write_batch(hourly, self.counts_path, batch_id)
-                newest = self._max_before(spark, batch_id + 1)
-                if newest is not None:
-                    end = F.unix_seconds("window_start") + 3600
-                    closing = end <= newest - self.delay_seconds
-                    if prior is not None:
-                        closing = closing & (end > prior - self.delay_seconds)
-                    _write_batch(self.windows(spark).where(closing), self.emitted_path, batch_id)
+                is_open = F.unix_seconds("window_start") + 3600 > newest - self.delay_seconds
+                _write_batch(merged.withColumn("open", is_open), self.windows_path, batch_id, "open")
             finally:
                 batch.unpersist()
 
         return _start(visits, self.state_dir, process, "append", once)
 
+    def _kept(self, batch: DataFrame, prior: int | None) -> DataFrame:
+        """Visits at or after the watermark of their file; ``prior`` is the newest time of earlier batches."""
+        per_file = batch.groupBy("file_time", "file_name").agg(F.max("ts_seconds").alias("file_max"))
+        # One row per file of this batch, so an unpartitioned running window is small.
+        before = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.max("file_max").over(before)
+        if prior is not None:
+            earlier = F.greatest(earlier, F.lit(prior))
+        marks = per_file.select("file_name", (earlier - self.delay_seconds).alias("watermark"))
+        in_time = F.col("watermark").isNull() | (F.col("ts_seconds") >= F.col("watermark"))
+        return batch.join(F.broadcast(marks), "file_name").where(in_time)
+
     def windows(self, spark: SparkSession) -> DataFrame:
-        """``(window_start, category, visits)`` over all kept visits so far."""
-        counts = spark.read.schema(WINDOW_SCHEMA).parquet(self.counts_path)
-        return counts.groupBy("window_start", "category").agg(F.sum("visits").cast("bigint").alias("visits"))
+        """``(window_start, category, visits)`` over all kept visits so far: closed windows and those still open."""
+        if not path_exists(spark, self.windows_path):
+            return spark.createDataFrame([], "window_start timestamp, category string, visits bigint")
+        written = spark.read.schema(WINDOW_SCHEMA).parquet(self.windows_path)
+        latest = written.agg(F.max("batch_id")).first()[0]
+        current = ~F.col("open") | (F.col("batch_id") == latest)
+        return written.where(current).select("window_start", "category", "visits")
 
     def emitted(self, spark: SparkSession) -> DataFrame:
         """Windows emitted as final, with the batch that closed them."""
-        schema = "window_start timestamp, category string, visits bigint, batch_id bigint"
-        return spark.read.schema(schema).parquet(self.emitted_path)
+        written = spark.read.schema(WINDOW_SCHEMA).parquet(self.windows_path)
+        return written.where(~F.col("open")).select("window_start", "category", "visits", "batch_id")
