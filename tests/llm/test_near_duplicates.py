@@ -68,8 +68,10 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch, block):
     rows += [(100, None, 0, "x"), (101, [0.0] * 64, 0, "x"), (102, rows[0][1], None, "x"), (103, rows[0][1], 0, "x")]
     rows += [(104, [float("nan")] + rows[0][1][1:], 0, "x"), (105, [None] + rows[0][1][1:], 0, "x")]
     rows += [(106, [], 0, "x"), (107, [1.0, 2.0], 0, "x"), (108, [2.0, 4.0], 0, "x")]
+    # Many copies of one vector that has other neighbours too.
+    rows += [(i, rows[2][1], 0, "x") for i in range(200, 230)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int, part string")
-    usable = {i: np.array(v, float) for i, v, _, _ in rows if i < 100 or i in (103, 107, 108)}
+    usable = {i: np.array(v, float) for i, v, _, _ in rows if i < 100 or i >= 200 or i in (103, 107, 108)}
     label = {r[0]: r[2] for r in rows}
     cosine = lambda a, b: a @ b / np.linalg.norm(a) / np.linalg.norm(b)
     links = [

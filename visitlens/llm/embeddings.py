@@ -4,7 +4,8 @@ Each unit vector is rotated at random and reduced to the signs of its
 coordinates. With the stored factor (the inner product of a vector and its
 code) a code gives an unbiased estimate of any inner product and a bound on
 the error. Slices of the codes place vectors in buckets; inside a bucket the
-bound decides which pairs are computed exactly, in double precision.
+bound decides which pairs are computed exactly, in double precision. Equal
+vectors take part once, with their number as weight.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,9 @@ def _unit_rows(vectors: list[bytes]) -> np.ndarray:
 
 
 def coded_vectors(vectors: DataFrame) -> DataFrame:
-    """Usable vectors as ``vec_id, label, dims, vector, code, factor``.
+    """Usable vectors as ``vec_id, label, dims, vector, copy_hash, code, factor``.
+
+    Vectors with equal components and label have the same ``copy_hash``.
 
     Left out: rows without a label, and vectors that are null, empty, zero, or
     hold a null or non-finite component.
@@ -76,6 +80,8 @@ def coded_vectors(vectors: DataFrame) -> DataFrame:
         for batch in batches:
             raw = [np.asarray(v, np.float64).tobytes() for v in batch.column("embedding").to_pylist()]
             sizes = np.array([len(v) // 8 for v in raw])
+            labels = batch.column("label").cast(pa.int64())
+            copies = [xxhash.xxh3_128_digest(v + b"%d" % label) for v, label in zip(raw, labels.to_pylist())]
             codes, factors = [b""] * len(raw), np.zeros(len(raw))
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
@@ -85,17 +91,18 @@ def coded_vectors(vectors: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("vec_id").cast(pa.int64()),
-                    batch.column("label").cast(pa.int64()),
+                    labels,
                     pa.array(sizes, pa.int32()),
                     pa.array(raw, pa.binary()),
+                    pa.array(copies, pa.binary()),
                     pa.array(codes, pa.binary()),
                     pa.array(factors, pa.float64()),
                 ],
-                ["vec_id", "label", "dims", "vector", "code", "factor"],
+                ["vec_id", "label", "dims", "vector", "copy_hash", "code", "factor"],
             )
 
     return usable.mapInArrow(
-        encode, "vec_id bigint, label bigint, dims int, vector binary, code binary, factor double"
+        encode, "vec_id bigint, label bigint, dims int, vector binary, copy_hash binary, code binary, factor double"
     )
 
 
@@ -128,7 +135,7 @@ def _compare_buckets(threshold: float):
                 a, b = left[start : start + 100_000], right[start : start + 100_000]
                 exact = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
                 linked[a[exact], b[exact]] = linked[b[exact], a[exact]] = True
-            counts = linked.sum(axis=1)
+            counts = linked @ part.column("copies").to_numpy()
             found = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[found]), pa.array(counts[found], pa.int64()), pa.array(ids[component_roots(linked)[found]])],
@@ -148,31 +155,40 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     vectors of different length are never compared.
     """
     coded = saved(coded_vectors(vectors), "coded-vectors")
+    # Equal vectors first: one stands for any number of copies.
+    first = coded.groupBy("copy_hash").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    classes = saved(
+        coded.select("vec_id", "copy_hash").join(first, "copy_hash").select("vec_id", "first_id", "copies"), "equal-vectors"
+    )
+    distinct = classes.where("vec_id = first_id").select("vec_id", "copies")
     width = TABLE_BITS // 8
     place = lambda t: F.struct(
         F.lit(t).alias("table"),
         F.xxhash64("label", "dims", F.lit(t), F.substring("code", t * width + 1, width)).alias("bucket"),
     )
-    placed = coded.select("vec_id", F.explode(F.array(*[place(t) for t in range(TABLES)])).alias("at"))
-    placed = placed.select("vec_id", "at.*")
+    placed = coded.join(distinct, "vec_id").select(
+        "vec_id", "copies", F.explode(F.array(*[place(t) for t in range(TABLES)])).alias("at")
+    )
+    placed = placed.select("vec_id", "copies", "at.*")
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     parts = in_block_pairs(placed.join(shared, "bucket"), "bucket", "vec_id", F.ceil(F.col("n") / BLOCK_VECTORS))
-    full = parts.select("vec_id", "table", "part", "block", "inner").join(
+    full = parts.select("vec_id", "copies", "table", "part", "block", "inner").join(
         coded.select("vec_id", "vector", "code", "factor"), "vec_id"
     )
     found = saved(
         by_part(full).mapInArrow(_compare_buckets(threshold), "vec_id bigint, n_links bigint, root bigint"), "vector-links"
     )
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    counts = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("other_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    component = F.coalesce("component", "vec_id")
+    component = F.coalesce("component", "first_id", "vec_id")
     return (
         vectors.select("vec_id")
-        .join(counts, "vec_id", "left")
-        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        .join(classes, "vec_id", "left")
+        .join(counts, "first_id", "left")
+        .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
         .select(
             "vec_id",
-            F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+            (F.coalesce("other_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).cast("bigint").alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
         )
