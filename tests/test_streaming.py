@@ -19,7 +19,7 @@ from visitlens.operators.parse import parse_clicks
 from visitlens.operators.visits import audit_clicks
 from visitlens.plans import incremental
 from visitlens.plans.incremental import AudienceState, unmerged_rounds
-from visitlens.plans.reports import category_audience
+from visitlens.plans.reports import category_audience, run_category_audience
 from visitlens.sources.tables import click_lines
 from visitlens.streaming.queries import AudienceStream, HourlyClicksStream, RejectionStream, UserCountStream
 from visitlens.streaming.sources import landed_click_files
@@ -183,6 +183,14 @@ def test_incremental_audience_is_known_after_each_delivery(spark, rules, tmp_pat
         assert sorted(known.items()) == _pairs(expected, "category", "users")
 
 
+def test_last_change_of_each_category_is_its_audience(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    state = incremental.merged_log(spark, tables, days_per_round=20)
+    changes = state.audience_by_delivery().groupBy("category").agg(F.max_by("users", F.struct("file_time", "file_name")).alias("users"))
+    expected = run_category_audience(spark, tables)
+    assert _pairs(changes, "category", "users") == _pairs(expected, "category", "users") != []
+
+
 def test_incremental_merge_resumes_after_a_stop_between_its_writes(spark, rules, tmp_path, monkeypatch):
     files = _deliveries()
     log = _batch_clicks(spark, files, range(5))
