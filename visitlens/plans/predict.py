@@ -23,7 +23,7 @@ from visitlens.operators.classify import attach_categories
 from visitlens.operators.parse import parse_clicks, with_host
 from visitlens.operators.rules import RuleSet
 from visitlens.plans.inputs import open_tables
-from visitlens.session import checkpoint_root
+from visitlens.session import materialized
 
 # Added to every count of a token in a category.
 SMOOTHING = 0.1
@@ -53,7 +53,7 @@ def host_facts(click_lines: DataFrame, rule_set: RuleSet) -> DataFrame:
     counted = parsed.select("host", F.explode(tokens).alias("token")).groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("lines")
     )
-    return _materialize(attach_categories(counted, rule_set))
+    return materialized(attach_categories(counted, rule_set))
 
 
 def _words_of(facts: DataFrame) -> DataFrame:
@@ -67,16 +67,6 @@ def _hosts_of(facts: DataFrame) -> DataFrame:
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    The model statistics are read by several branches of one plan; without
-    this each branch would re-run the scan and parse of the log.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _logsumexp(scores: Column) -> Column:
     top = F.array_max(scores)
     return top + F.log(F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + F.exp(s - top)))
@@ -87,7 +77,7 @@ def train_and_predict(tokens: DataFrame, labels: DataFrame, targets: DataFrame)
     train = tokens.join(labels, "host")
     priors = labels.groupBy("category").agg(F.count(F.lit(1)).alias("_hosts"))
     # Read several times below: computed once and written to the checkpoint folder.
-    counts = _materialize(train.groupBy("category", "token").agg(F.count(F.lit(1)).alias("_n")))
+    counts = materialized(train.groupBy("category", "token").agg(F.count(F.lit(1)).alias("_n")))
     vocabulary = train.select("token").distinct()
     vocab_size = vocabulary.agg(F.count(F.lit(1))).scalar()
     per_category = counts.groupBy("category").agg(F.sum("_n").alias("_total"))
@@ -153,7 +143,7 @@ def held_out_accuracy(click_lines: DataFrame, rule_set: RuleSet, folds: int = 5)
     its stem with training hosts, which hosts without a rule never do.
     """
     facts = host_facts(click_lines, rule_set)
-    labelled = _materialize(_hosts_of(facts).where(F.col("category").isNotNull()))
+    labelled = materialized(_hosts_of(facts).where(F.col("category").isNotNull()))
     held_out = F.pmod(F.xxhash64("host"), F.lit(folds)) == 0
     train = labelled.where(~held_out).select("host", "category")
     test = labelled.where(held_out & (F.col("match_kind") == "exact")).select("host", F.col("category").alias("truth"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is designed around. They are applied only by
 # ``recommended_session`` (for local runs and tests); on a cluster the
@@ -68,3 +68,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
     return root
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For tables that several branches of a plan or several passes of a loop
+    read; without this each of them would scan and parse the log again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
