@@ -21,7 +21,13 @@ from visitlens.plans import incremental
 from visitlens.plans.incremental import AudienceState, unmerged_rounds
 from visitlens.plans.reports import category_audience, run_category_audience
 from visitlens.sources.tables import click_lines
-from visitlens.streaming.queries import AudienceStream, HourlyClicksStream, RejectionStream, UserCountStream
+from visitlens.streaming.queries import (
+    AudienceStream,
+    HourlyClicksStream,
+    HourlyUsersStream,
+    RejectionStream,
+    UserCountStream,
+)
 from visitlens.streaming.sources import landed_click_files
 
 T = "\t"
@@ -156,6 +162,28 @@ def test_hourly_stream_drops_late_rows_and_matches_row_by_row_rule(spark, rules,
     assert _pairs(stream.emitted(spark), "window_start", "category", "visits") == final
 
 
+def test_hourly_users_count_once_across_batches_and_restarts(spark, rules, tmp_path):
+    files = _deliveries()
+    # u1 comes back in the hour of an earlier file, once with a new user; one visit is too late.
+    files[1] += [f"{uid}{T}http://n.test/y{T}{T}{BASE + 20}{T}t" for uid in ("u1", "u1", "u4")]
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(spark, landing, files, [0, 1])
+    stream = HourlyUsersStream(state)
+    stream.start(landed_click_files(spark, landing, 1), rules).awaitTermination()
+    hour = lambda seconds: dt.datetime.fromtimestamp(seconds, dt.timezone.utc).replace(tzinfo=None)
+    current = {(r.window_start, r.category): r.users for r in stream.windows(spark).collect()}
+    assert current[hour(BASE), "news"] == 2
+    _land(spark, landing, files, [2, 3, 4])
+    stream.start(landed_click_files(spark, landing, 2), rules).awaitTermination()
+    expected = {(hour(BASE), "news"): 2}
+    for d in range(5):
+        expected.setdefault((hour(BASE + d * DAY), "news"), 1)
+        expected[hour(BASE + d * DAY + HOUR), "video"] = 1
+        expected[hour(BASE + d * DAY + 2 * HOUR), "news"] = 1
+    rows = stream.windows(spark).collect()
+    assert {(r.window_start, r.category): r.users for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_incremental_state_merges_and_reapplies_safely(spark, rules, tmp_path):
     files = _deliveries()
     state = AudienceState(spark, str(tmp_path / "state"), rules)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from visitlens.functions.epoch import hour_start
+from visitlens.functions.epoch import SECONDS_PER_DAY, hour_start
 from visitlens.operators.audience import count_by_key
 from visitlens.operators.parse import parse_clicks
 from visitlens.operators.rules import RuleSet
@@ -26,8 +26,9 @@ from visitlens.sources.paths import path_exists
 
 PAIRS_SCHEMA = "category string, uid string, batch_id bigint"
 AUDIENCE_SCHEMA = "category string, users bigint, batch_id bigint"
-OPEN_SCHEMA = "window_start timestamp, category string, visits bigint, max_ts bigint"
+OPEN_SCHEMA = "window_start timestamp, category string, total bigint, max_ts bigint"
 WINDOW_SCHEMA = f"{OPEN_SCHEMA}, batch_id bigint, open boolean"
+MEMBER_SCHEMA = "window_start timestamp, category string, uid string, batch_id bigint, unix_day bigint"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *inner: str) -> None:
@@ -215,6 +216,9 @@ class HourlyClicksStream:
 
     state_dir: str
     delay_seconds: int = 172800
+    # What a window's total counts, and the visit columns needed for that.
+    measure = "visits"
+    columns = ("file_name", "category", "ts_seconds", "file_time")
 
     @property
     def windows_path(self) -> str:
@@ -228,8 +232,7 @@ class HourlyClicksStream:
         return spark.read.schema(OPEN_SCHEMA).parquet(path)
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, once: bool = True) -> StreamingQuery:
-        extra = ("ts_seconds", "file_time")
-        visits = category_visits(clicks, rule_set, "UTC", extra=extra).select("file_name", "category", *extra)
+        visits = category_visits(clicks, rule_set, "UTC", extra=("ts_seconds", "file_time")).select(*self.columns)
 
         def process(batch: DataFrame, batch_id: int) -> None:
             left_open = self._left_open(batch.sparkSession, batch_id - 1)
@@ -240,11 +243,9 @@ class HourlyClicksStream:
                 newest = max((t for t in (prior, newest) if t is not None), default=None)
                 if newest is None:
                     return
-                hourly = self._kept(batch, prior).groupBy(
-                    hour_start(F.col("ts_seconds")).alias("window_start"), "category"
-                ).agg(F.count(F.lit(1)).alias("visits"), F.max("ts_seconds").alias("max_ts"))
-                merged = hourly.union(left_open).groupBy("window_start", "category").agg(
-                    F.sum("visits").cast("bigint").alias("visits"), F.max("max_ts").alias("max_ts")
+                kept = self._kept(batch, prior).withColumn("window_start", hour_start(F.col("ts_seconds")))
+                merged = self._added(kept, batch_id).union(left_open).groupBy("window_start", "category").agg(
+                    F.sum("total").cast("bigint").alias("total"), F.max("max_ts").alias("max_ts")
                 )
                 is_open = F.unix_seconds("window_start") + 3600 > newest - self.delay_seconds
                 _write_batch(merged.withColumn("open", is_open), self.windows_path, batch_id, "open")
@@ -253,6 +254,12 @@ class HourlyClicksStream:
 
         return _start(visits, self.state_dir, process, "append", once)
 
+    def _added(self, kept: DataFrame, batch_id: int) -> DataFrame:
+        """What a batch's kept visits add to their windows, in the columns of OPEN_SCHEMA."""
+        return kept.groupBy("window_start", "category").agg(
+            F.count(F.lit(1)).alias("total"), F.max("ts_seconds").alias("max_ts")
+        )
+
     def _kept(self, batch: DataFrame, prior: int | None) -> DataFrame:
         """Visits at or after the watermark of their file; ``prior`` is the newest time of earlier batches."""
         per_file = batch.groupBy("file_time", "file_name").agg(F.max("ts_seconds").alias("file_max"))
@@ -266,15 +273,52 @@ class HourlyClicksStream:
         return batch.join(F.broadcast(marks), "file_name").where(in_time)
 
     def windows(self, spark: SparkSession) -> DataFrame:
-        """``(window_start, category, visits)`` over all kept visits so far: closed windows and those still open."""
+        """``window_start, category`` and the total over all kept visits so far: closed windows and those still open."""
         if not path_exists(spark, self.windows_path):
-            return spark.createDataFrame([], "window_start timestamp, category string, visits bigint")
+            return spark.createDataFrame([], f"window_start timestamp, category string, {self.measure} bigint")
         written = spark.read.schema(WINDOW_SCHEMA).parquet(self.windows_path)
         latest = written.agg(F.max("batch_id")).first()[0]
         current = ~F.col("open") | (F.col("batch_id") == latest)
-        return written.where(current).select("window_start", "category", "visits")
+        return written.where(current).select("window_start", "category", F.col("total").alias(self.measure))
 
     def emitted(self, spark: SparkSession) -> DataFrame:
         """Windows emitted as final, with the batch that closed them."""
         written = spark.read.schema(WINDOW_SCHEMA).parquet(self.windows_path)
-        return written.where(~F.col("open")).select("window_start", "category", "visits", "batch_id")
+        return written.where(~F.col("open")).select("window_start", "category", F.col("total").alias(self.measure), "batch_id")
+
+
+@dataclass
+class HourlyUsersStream(HourlyClicksStream):
+    """Hourly distinct users per category, under the same rule for late visits.
+
+    ``members`` holds every (window, category, uid) once, in the partition of
+    the batch that first saw it. A batch compares its own users with the
+    members of the days it touches, writes those that are new, and adds their
+    number to the windows; so totals are exact and current hours can be read
+    at any time. Members of closed windows are never read again.
+    """
+
+    measure = "users"
+    columns = (*HourlyClicksStream.columns, "uid")
+
+    @property
+    def members_path(self) -> str:
+        return f"{self.state_dir}/members"
+
+    def _added(self, kept: DataFrame, batch_id: int) -> DataFrame:
+        keys = ["window_start", "category", "uid"]
+        seen = kept.groupBy(*keys).agg(F.max("ts_seconds").alias("max_ts"))
+        seen = seen.withColumn("unix_day", F.floor(F.unix_seconds("window_start") / SECONDS_PER_DAY))
+        days = kept.agg(F.min("ts_seconds"), F.max("ts_seconds")).first()
+        if days[0] is not None and path_exists(kept.sparkSession, self.members_path):
+            first, last = (t // SECONDS_PER_DAY for t in days)
+            members = kept.sparkSession.read.schema(MEMBER_SCHEMA).parquet(self.members_path)
+            members = members.where(F.col("unix_day").between(first, last) & (F.col("batch_id") < batch_id))
+            seen = seen.join(members.select(*keys, F.lit(1).alias("_known")), keys, "left")
+        else:
+            seen = seen.withColumn("_known", F.lit(None).cast("int"))
+        new = seen.where(F.col("_known").isNull()).select(*keys, "unix_day")
+        _write_batch(new, self.members_path, batch_id, "unix_day")
+        return seen.groupBy("window_start", "category").agg(
+            F.count_if(F.col("_known").isNull()).alias("total"), F.max("max_ts").alias("max_ts")
+        )
