@@ -77,3 +77,9 @@ def test_later_repeated_passages_are_cut(docs):
     assert [rows[i].text for i in range(8)] == [texts[0], "start\nend", texts[2], None, "", "a\nb", "q", ""]
     assert rows[1].removed_lines == 5 and rows[7].removed_lines == 3 and rows[0].part == "x"
     assert line_windows.without_repeated_lines(docs([])).collect() == []
+
+
+def test_documents_may_have_columns_of_any_name(docs):
+    odd = docs(["a\nb\nc", "a\nb\nc\nd"]).selectExpr("doc_id", "text", "doc_id as _covered", "'x' as `a.b`", "1 as start", "'y' as removed_lines")
+    rows = {r.doc_id: r.asDict() for r in line_windows.without_repeated_lines(odd).collect()}
+    assert rows[1] == {"doc_id": 1, "text": "d", "_covered": 1, "a.b": "x", "start": 1, "removed_lines": 3}

@@ -50,7 +50,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A document keeps its row even if no line is left; its text is then empty.
     Null and empty texts, and those with fewer than three lines, stay as they
-    are. doc_id must be unique and not null. Other columns stay unchanged.
+    are. doc_id must be unique and not null. Other columns stay unchanged; one
+    that is named removed_lines already is replaced.
     """
     windows = saved(window_positions(docs), "line-windows")
     place = F.struct("doc_id", "start")
@@ -58,16 +59,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     later = windows.join(repeated.select("key", "first"), "key").where(place != F.col("first"))
     positions = F.flatten(F.collect_list(F.sequence("start", "end")))
     covered = saved(later.groupBy("doc_id").agg(F.array_distinct(positions).alias("_covered")), "covered-lines")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_covered")
+    # Columns are named through their table, as other columns of docs may have any name.
+    marked, original = covered["_covered"], docs["text"]
+    lines = F.split(original, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), marked)
     text = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
     columns = [
-        F.when(F.col("_covered").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c)
+        F.when(marked.isNull(), original).otherwise(text).alias("text") if c == "text" else docs[f"`{c}`"]
         for c in docs.columns
         if c != "removed_lines"
     ]
-    removed = F.coalesce(F.size("_covered"), F.lit(0)).cast("bigint").alias("removed_lines")
-    return docs.join(covered, "doc_id", "left").select(*columns, removed)
+    removed = F.coalesce(F.size(marked), F.lit(0)).cast("bigint").alias("removed_lines")
+    return docs.join(covered, docs["doc_id"] == covered["doc_id"], "left").select(*columns, removed)
 
 
 def run_documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
