@@ -71,6 +71,18 @@ def test_random_strings_are_told_from_words(spark):
     assert all(found) and len(found) > 45
 
 
+def test_random_values_are_found_after_their_names(docs):
+    draw = random.Random(8)
+    key = lambda: "".join(draw.choice(string.ascii_letters + string.digits) for _ in range(40))
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "DB_PASS={}\n", "https://a.test/f?sig={}&x=1", "DB_PASS: {}", "pass='{}'", 'x = "{}"', "k={}=="]
+    keys = [key() for _ in range(10 * len(forms))]
+    texts = [forms[i % len(forms)].format(k) for i, k in enumerate(keys)]
+    found = _texts_of(secrets.secrets(docs(texts)).collect(), texts)
+    for form in range(len(forms)):
+        right = [found[i] in ([("random", keys[i])], [("random", keys[i] + "==")]) for i in range(form, len(keys), len(forms))]
+        assert sum(right) >= 8, forms[form]
+
+
 def test_later_repeated_passages_are_cut(docs):
     texts = ["a\nb\nc\nd\nown", "start\na\n\n b \nc\nd\nend", "b\nc\nx", None, "", "a\nb", "q\nq\nq\nq\nq", "a\nb\nc"]
     rows = {r.doc_id: r for r in line_windows.without_repeated_lines(docs(texts)).collect()}

@@ -21,7 +21,8 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
+# A value may follow its name and '='; the name itself, which '=' follows, is no candidate.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
 KINDS = ["assign", "access", "hex", "random"]
 
 # Share of false discoveries accepted in each length class.
