@@ -63,6 +63,8 @@ def test_archives_return_every_page(spark, tmp_path, monkeypatch):
     html = ["<p>é\r\n\r\nWARC/1.1\r\n</p>", "", None, "same", "same", "same", "x" * 2_000_000]
     rows = [(i, f"https://a{i % 3}.example.com/p?q={i % 4}#f", html[i % 7] if i < 14 else f"page {i}", "x") for i in range(40)]
     rows += [(50, None, "no url", "x"), (51, "http://[broken", "odd url", "x"), (52, "with space\nand line", "odd", "x")]
+    rows += [(60 + i, url, f"space {i}", "x") for i, c in enumerate("\u00a0\u3000\u0085\u2028") for url in [f"{c}https://a.test/{c}"]]
+    rows += [(70 + i, f"https://a.test/p{c}", f"end {i}", "x") for i, c in enumerate("\u00a0\u3000\u0085\u2028 \t")] + [(80, "", "no name", "x")]
     index, pages, got = _write_and_read(spark, tmp_path, rows)
     assert len(index.block_ids) > 3
     payloads = {r[0]: (r[2] or "").encode() for r in rows}

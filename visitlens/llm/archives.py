@@ -131,7 +131,7 @@ def read_record(file) -> Record | None:
     headers = {}
     while (line := file.readline().rstrip(b"\r\n")):
         name, _, value = line.decode().partition(":")
-        headers[name.lower()] = value.strip()
+        headers[name.lower()] = value.strip(" \t")
     block = file.read(int(headers["content-length"]))
     file.read(4)
     return Record(headers, block)
