@@ -14,7 +14,7 @@ from visitlens.llm import factorisation, line_windows, minhash, mixing, pieces
 from visitlens.llm.tables import documents, saved, table
 
 QUALITY_THRESHOLD = 0.3
-SIMILARITY = 0.85
+SIMILARITY = 0.8
 # Token shares after the poor documents are gone.
 TARGETS = {"clean": 0.98, "toxic": 0.02}
 

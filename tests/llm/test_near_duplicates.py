@@ -54,6 +54,13 @@ def test_document_groups_equal_brute_force(docs, monkeypatch, block):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_bands_suit_the_similarity():
+    assert minhash.band_bytes(0.85) == 8
+    for similarity in [0.5, 0.7, 0.8, 0.9, 0.95]:
+        width = minhash.band_bytes(similarity)
+        assert (1 - similarity**width) ** (2 * minhash.PERMUTATIONS // width) < 1e-4
+
+
 def test_no_documents_give_no_groups(docs):
     assert minhash.near_duplicates(docs([])).collect() == []
 

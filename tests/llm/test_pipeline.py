@@ -4,6 +4,14 @@ import corpus_pipeline
 from visitlens.llm.tables import documents
 
 
+def test_copies_that_share_four_fifths_are_near_duplicates(spark, docs, sf001):
+    words = [f"w{i}" for i in range(104)]
+    edited = [*words[:50], "new", *words[51:75], "other", *words[76:]]
+    # 90 of 110 different shingles are shared: 0.818.
+    kept = corpus_pipeline.one_of_each_group(spark, docs([" ".join(words), " ".join(edited), "something else"]), sf001)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_stages_keep_the_columns_and_shrink_the_documents(spark, sf001):
     docs = first = documents(spark, sf001)
     for _, stage in corpus_pipeline.STAGES[:3]:

@@ -2,8 +2,8 @@
 
 Each permutation gives two signature values, its smallest and its largest
 hash, so a signature takes half the hash evaluations of plain MinHash. One
-byte of each value is kept; eight bytes make a band, and documents that share
-a band are compared by their signatures. Whoever may reach the similarity is
+byte of each value is kept; some bytes make a band, the fewer the lower the
+similarity asked for, and documents that share a band are compared by their signatures. Whoever may reach the similarity is
 then compared on full shingle sets.
 """
 
@@ -24,7 +24,8 @@ from visitlens.llm.tables import as_bytes, documents, id_and_text, saved
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-BAND_BYTES = 8
+# Chance, at most, that a pair exactly at the similarity shares no band.
+MISSED_PAIRS = 5e-5
 # Signatures estimate the similarity with a standard error of at most 0.025 near
 # the usual thresholds; pairs are compared on full sets from this far below.
 ESTIMATE_MARGIN = 0.1
@@ -131,10 +132,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, width: int = SHIN
     )
 
 
+def band_bytes(similarity: float) -> int:
+    """The widest band with which a pair at ``similarity`` is missed no more often than MISSED_PAIRS."""
+    missed = lambda width: (1 - similarity**width) ** (2 * PERMUTATIONS // width)
+    return max((w for w in range(1, 2 * PERMUTATIONS + 1) if missed(w) <= MISSED_PAIRS), default=1)
+
+
 def _candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
     """Links ``a, b`` that join all documents which share a band and may reach the similarity."""
-    bands = 2 * PERMUTATIONS // BAND_BYTES
-    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * BAND_BYTES + 1, BAND_BYTES))
+    width = band_bytes(similarity)
+    bands = 2 * PERMUTATIONS // width
+    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
     placed = distinct.select("doc_id", F.explode(F.array(*[band(i) for i in range(bands)])).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(placed.join(shared, "bucket"), "band-members")
