@@ -15,7 +15,7 @@ from visitlens.llm.tables import documents, saved, table
 
 QUALITY_THRESHOLD = 0.3
 SIMILARITY = 0.8
-# Token shares after the poor documents are gone.
+# Token shares after the poor documents are gone; toxic text that has less than its share stays as it is.
 TARGETS = {"clean": 0.98, "toxic": 0.02}
 
 
@@ -39,9 +39,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or drop documents so that clean and toxic text meet their target shares."""
+    """Repeat or drop documents so that clean and toxic text meet their target shares; toxic text is never repeated."""
     labels = mixing.label_domains(table(spark, tables_dir, "labels"))
-    copies = mixing.mixed(docs, labels, TARGETS).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
+    copies = mixing.mixed(docs, labels, TARGETS, at_most=["toxic"]).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
     repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 

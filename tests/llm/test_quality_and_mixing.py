@@ -71,4 +71,8 @@ def test_rates_meet_the_targets(spark, docs):
     assert abs(shares["fruit"] - 0.5) < 0.01
     rows = rated.collect()
     assert len(rows) == 102 and all(r.rate >= 0 and abs(r.copies - r.rate) < 1 for r in rows)
+    few = mixing.mixed(docs(texts), labels, {"fruit": 0.6, "tools": 0.4}, at_most=["tools"]).collect()
+    assert {r.copies for r in few} == {1}
+    many = mixing.mixed(docs(texts), labels, {"fruit": 0.9, "tools": 0.1}, at_most=["tools"])
+    assert abs(mixing.expected_shares(many, ["fruit", "tools"])["tools"] - 0.1) < 0.01
     assert mixing.mixed(docs([]), labels, targets).agg(F.count("*")).first()[0] == 0

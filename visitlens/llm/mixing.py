@@ -9,7 +9,7 @@ descent so that the expected tokens of the domains meet the targets.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -114,18 +114,23 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - along(step)))
 
 
-def fitted_rates(classified: DataFrame, targets: list[float]) -> Column:
+def fitted_rates(classified: DataFrame, targets: list[float], at_most: list[bool] | None = None) -> Column:
     """Rates for which the expected tokens of each domain make up its share in ``targets``, the total unchanged.
 
     Least squares over the relative misses of the domains. Each step needs
     one sum for each domain over all documents. A domain without tokens cannot
-    be met and does not move any rate.
+    be met and does not move any rate. Where ``at_most`` is true, a domain that
+    has less than its share keeps what it has, and the others fill the rest.
     """
     sums = lambda rate: [
         F.coalesce(F.sum(F.col("tokens") * rate * F.col("posterior")[k]), F.lit(0.0)) for k in range(len(targets))
     ]
     present = np.array(classified.agg(*sums(F.lit(1.0))).first(), float)
-    wanted = present.sum() * np.array(targets) / sum(targets)
+    shares = np.array(targets) / sum(targets)
+    wanted = present.sum() * shares
+    scarce = np.array(at_most or [False] * len(targets)) & (present < wanted)
+    if scarce.any() and not scarce.all():
+        wanted = np.where(scarce, present, (present.sum() - present[scarce].sum()) * shares / shares[~scarce].sum())
     steps: list[list[float]] = []
     reached = present
     while len(steps) < MAX_STEPS:
@@ -137,18 +142,19 @@ def fitted_rates(classified: DataFrame, targets: list[float]) -> Column:
     return _rate(steps)
 
 
-def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mixed(docs: DataFrame, labels: DataFrame, targets: dict[str, float], at_most: Collection[str] = ()) -> DataFrame:
     """Rate of every document for the domains and target weights in ``targets``.
 
     ``labels`` has ``doc_id, domain``. Returns ``doc_id, tokens, posterior``
     (in the order of ``targets``), ``rate``, and ``copies``: how often to take
     the document, which is the rate rounded up or down by a hash of doc_id so
     that expected totals hold. Texts without words have no tokens and keep
-    whatever rate their posterior gives.
+    whatever rate their posterior gives. For the domains in ``at_most`` the
+    target is an upper bound: they are never repeated to reach it.
     """
     weights = fit_domains(docs, labels, list(targets))
     classified = saved(with_posteriors(docs, weights), "domain-posteriors")
-    rated = classified.withColumn("rate", fitted_rates(classified, list(targets.values())))
+    rated = classified.withColumn("rate", fitted_rates(classified, list(targets.values()), [d in at_most for d in targets]))
     part = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + part))
 
