@@ -43,6 +43,15 @@ def test_patterns_find_identifiers_of_unknown_shape(docs):
     assert found[13] == found[14] == []
 
 
+def test_found_identifiers_lead_to_further_patterns(docs):
+    texts = [f"Please write to user{i}@mail.example.com soon" for i in range(60)]
+    texts += [f"Please write to agent-{i:05}/x soon" for i in range(12)]
+    texts += [f"Show badge no agent-{i:05}/x here" for i in range(12)] + ["Show badge no agent-77777/x here"]
+    found = _texts_of(identifiers.personal_identifiers(docs(texts)).collect(), texts)
+    assert found[60] == [("email", "agent-00000/x")]
+    assert found[84] == [("email", "agent-77777/x")]
+
+
 def test_known_credentials(docs):
     texts = [
         'Ä API_KEY = "abcd1234efgh" token: short token=token :abcdefghijk',

@@ -4,7 +4,8 @@ Known shapes (email, ip, card, phone) are the seeds. The two words before a
 seed are a pattern; patterns and the identifier-like strings they precede
 form a graph whose scores are passed back and forth: a pattern is as good as
 the share of its occurrences that precede trusted identifiers, an identifier
-as good as its patterns. What trusted patterns precede is then reported too.
+as good as its patterns. Identifiers found so lead to further patterns, until
+no pattern is added. What trusted patterns precede is then reported too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from visitlens.llm.tables import as_bytes, documents, id_and_text, saved
 
 KINDS = ["email", "ip", "card", "phone"]
+# The search ends after so many rounds in a row that add no pattern; scores still rise in them.
 ROUNDS = 3
 # A pattern needs so many different identifiers, and so large a share of trusted ones among all words it precedes.
 MIN_SEEDS = 3
@@ -156,17 +158,25 @@ def trusted_patterns(docs: DataFrame, spans: DataFrame) -> DataFrame:
     identifier-like string (kind -1), with its pattern and value.
     """
     edges = spans.where("pattern is not null").groupBy("pattern", "value", "kind").agg(F.count("*").alias("n"))
-    seeds = edges.where("kind >= 0").groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(f"seeds >= {MIN_SEEDS}")
-    seeds = saved(seeds, "patterns")
-    usual = saved(_occurrences(docs, seeds), "pattern-counts")
-    edges = saved(edges.join(seeds.select("pattern").distinct(), "pattern", "left_semi"), "pattern-graph")
+    edges = saved(edges, "pattern-graph")
     known = edges.where("kind >= 0").select("value", F.col("kind").alias("of_kind"), F.lit(1.0).alias("trust")).distinct()
-    trust, patterns = known, None
-    for _ in range(ROUNDS):
-        kept = edges.join(trust, "value").groupBy("pattern", "of_kind").agg(F.sum(F.col("n") * F.col("trust")).alias("weight"))
+    trust, usual, trusted, settled = known, None, 0, 0
+    while settled < ROUNDS:
+        weight = F.sum(F.col("n") * F.col("trust")).alias("weight")
+        kept = edges.join(trust, "value").groupBy("pattern", "of_kind").agg(weight, F.count("*").alias("values"))
+        kept = saved(kept, "pattern-weights")
+        new = kept.where(F.col("values") >= MIN_SEEDS).select("pattern").distinct()
+        new = saved(new if usual is None else new.join(usual, "pattern", "left_anti"), "patterns")
+        if usual is None or not new.isEmpty():
+            counts = saved(_occurrences(docs, new), "pattern-counts")
+            usual = counts if usual is None else usual.union(counts)
         confidence = F.col("weight") / (F.col("occurrences") + 1)
         patterns = kept.join(usual, "pattern").select("pattern", "of_kind", confidence.alias("confidence"))
         patterns = saved(patterns.where(F.col("confidence") >= MIN_CONFIDENCE), "pattern-scores")
+        before, trusted = trusted, patterns.count()
+        if not trusted:
+            break
+        settled = 0 if trusted > before else settled + 1
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-6)))))
         reached = edges.where("kind < 0").select("pattern", "value").distinct().join(patterns, "pattern")
         trust = known.union(reached.groupBy("value", "of_kind").agg((1 - doubt).alias("trust")))
