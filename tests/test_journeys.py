@@ -90,6 +90,8 @@ def test_search_terms(spark):
         "http://s.test/?q=%zz": None,
         "http://s.test/?q=%+1": None,
         "http://s.test/?q=%FF": None,
+        "http://s.test/?q=%C3%EF%BF%BD%A9": None,
+        "http://s.test/?q=a%EF%BF%BDb": "a�b",
         "http://s.test/?q=100%": None,
         "ftp://s.test/?q=x": None,
         "http://s.test/": None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.visits import category_visits
 from visitlens.plans.inputs import open_tables
+from visitlens.plans.jobs import count_merge_job
 from visitlens.plans.returning import WEEK_START, returning_users, run_returning_users
 
 
@@ -42,3 +43,12 @@ def test_later_clicks_do_not_change_probabilities(spark):
     assert predict([]) == {}
     only_new = predict([line("e", 20)])
     assert 0 < only_new["e"].probability < 1
+
+
+def test_predictions_work_after_an_observed_job(spark, sf001, tmp_path):
+    source = tmp_path / "merge"
+    source.mkdir()
+    (source / "part-0").write_text("news\tu1\n7\n")
+    count_merge_job(spark, [str(source)], str(tmp_path / "out"), 1)
+    assert run_returning_users(spark, sf001).count() > 0
+    assert len(run_returning_users(spark, sf001).collect()) > 0

@@ -115,8 +115,8 @@ def search_term(referrer: Column) -> Column:
     """The value of the parameter ``q`` of a search page's URL, decoded; null if there is none or it is damaged."""
     query = F.regexp_extract(referrer, r"^https?://[^?]*\?([^#]*)", 1)
     value = F.substring(F.get(F.filter(F.split(query, "&"), lambda part: part.startswith("q=")), 0), 3, 1 << 30)
-    # Bytes that are no UTF-8 decode to U+FFFD; one that the term itself holds does not count.
-    replaced = F.try_url_decode(F.regexp_replace(value, "(?i)%EF%BF%BD|\\x{FFFD}", "")).contains("�")
+    # Bytes that are no UTF-8 decode to U+FFFD; where the term itself holds that character, a letter takes its place.
+    replaced = F.try_url_decode(F.regexp_replace(value, "(?i)%EF%BF%BD|\\x{FFFD}", "x")).contains("�")
     usable = ~value.rlike("%(?![0-9A-Fa-f]{2})") & ~replaced & (value != "")
     return F.when(usable, F.try_url_decode(value))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,9 +47,9 @@ def weekly_activity(visits: DataFrame, weeks: list[dt.date]) -> DataFrame:
     ).where("days > 0")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     counts = [F.log1p(F.col(name)) for name in COUNTS]
-    return array_to_vector(F.array(*counts, F.col("since_last").cast("double"), (F.col("days_before") > 0).cast("double")))
+    return [*counts, F.col("since_last").cast("double"), (F.col("days_before") > 0).cast("double")]
 
 
 def returning_users(visits: DataFrame, week_start: dt.date) -> DataFrame:
@@ -60,15 +60,18 @@ def returning_users(visits: DataFrame, week_start: dt.date) -> DataFrame:
     happened in the following week and plays no part in ``probability``.
     """
     activity = materialized(weekly_activity(visits, [week_start - dt.timedelta(days=7), week_start]))
-    rows = activity.select("uid", "category", "week_start", "returned", _features().alias("features"))
-    past = rows.where(F.col("week_start") < F.lit(week_start))
-    past = past.select("features", F.col("returned").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    features = _features()
+    past = activity.where(F.col("week_start") < F.lit(week_start)).select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("returned").cast("double").alias("label"), F.lit(1.0).alias("weight")
+    )
     # One doubtful case of each outcome, so that short logs, or weeks in which all or none return, give no certainty.
-    blank = array_to_vector(F.array(*[F.lit(0.0)] * (len(COUNTS) + 2)))
+    blank = array_to_vector(F.array(*[F.lit(0.0)] * len(features)))
     doubt = visits.sparkSession.range(2).select(blank.alias("features"), F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight"))
     model = LogisticRegression(weightCol="weight", regParam=0.001).fit(past.union(doubt))
-    scored = model.transform(rows.where(F.col("week_start") == F.lit(week_start)))
-    return scored.select("uid", "category", "returned", F.get(vector_to_array("probability"), 1).alias("probability"))
+    # The plan gets plain numbers: a model object would carry the session it was fitted in to the executors.
+    margin = sum((F.lit(float(w)) * x for w, x in zip(model.coefficients, features)), F.lit(float(model.intercept)))
+    scored = activity.where(F.col("week_start") == F.lit(week_start))
+    return scored.select("uid", "category", "returned", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 def run_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
