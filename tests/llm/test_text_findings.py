@@ -3,8 +3,9 @@
 import hashlib
 import random
 import string
+from collections import Counter, defaultdict
 
-from visitlens.llm import identifiers, line_windows, secrets
+from visitlens.llm import identifiers, joins, line_windows, secrets
 
 
 def _texts_of(rows, texts):
@@ -92,14 +93,52 @@ def test_random_values_are_found_after_their_names(docs):
         assert sum(right) >= 8, forms[form]
 
 
+def _without_repeats(texts):
+    """Plain version of the line deduplication, over all texts in order of their ids."""
+    places = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        lines = [(i, line.strip(" \t\r\x0b\x0c")) for i, line in enumerate((text or "").split("\n"))]
+        lines = [line for line in lines if line[1]]
+        for nth in range(len(lines) - 2):
+            window = lines[nth : nth + 3]
+            places[tuple(line for _, line in window)].append((doc_id, nth, set(range(window[0][0], window[2][0] + 1))))
+    cut, stay = defaultdict(set), defaultdict(set)
+    for (first, first_nth, lines), *later in (found for found in places.values() if len(found) > 1):
+        stay[first] |= lines
+        for doc_id, nth, covered in later:
+            if doc_id != first or nth - first_nth >= 3:
+                cut[doc_id] |= covered
+    gone = {doc_id: lines - stay[doc_id] for doc_id, lines in cut.items() if lines - stay[doc_id]}
+    return [
+        "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone[doc_id]) if doc_id in gone else text
+        for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_later_repeated_passages_are_cut(docs):
-    texts = ["a\nb\nc\nd\nown", "start\na\n\n b \nc\nd\nend", "b\nc\nx", None, "", "a\nb", "q\nq\nq\nq\nq", "a\nb\nc"]
+    texts = ["a\nb\nc\nd\nown", "start\na\n\n b \nc\nd\nend", "b\nc\nx", None, "", "a\nb", "q\nq\nq\nq\nq", "a\nb\nc", "}\n{\n}\n{\n}"]
     rows = {r.doc_id: r for r in line_windows.without_repeated_lines(docs(texts)).collect()}
-    assert [rows[i].text for i in range(8)] == [texts[0], "start\nend", texts[2], None, "", "a\nb", "q", ""]
+    assert [rows[i].text for i in range(9)] == [texts[0], "start\nend", texts[2], None, "", "a\nb", texts[6], "", texts[8]]
     assert rows[1].removed_lines == 5 and rows[7].removed_lines == 3 and rows[0].part == "x"
     assert line_windows.without_repeated_lines(docs([])).collect() == []
 
 
+def test_repeated_passages_equal_plain_python(docs):
+    draw = random.Random(5)
+    texts = ["\n".join(draw.choice(["a", "b", "c", "", " a", "d\r"]) for _ in range(draw.randrange(12))) for _ in range(300)]
+    texts += ["long\n" * 20_000, "\n" * 500, None]
+    rows = {r.doc_id: r.text for r in line_windows.without_repeated_lines(docs(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == _without_repeats(texts)
+
+
+def test_hot_and_rare_keys_join_alike(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_SHARE", 4)
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate("aaaaaabbc")], "k string, i int")
+    keys = spark.createDataFrame([("a", 6, "hot"), ("b", 2, "rare")], "k string, n bigint, v string")
+    got = joins.join_with_hot_keys(rows, keys, ["k"], rows.count())
+    assert Counter((r.k, r.v) for r in got.collect()) == {("a", "hot"): 6, ("b", "rare"): 2}
+
+
 def test_documents_may_have_columns_of_any_name(docs):
     odd = docs(["a\nb\nc", "a\nb\nc\nd"]).selectExpr("doc_id", "text", "doc_id as _covered", "'x' as `a.b`", "1 as start", "'y' as removed_lines")
     rows = {r.doc_id: r.asDict() for r in line_windows.without_repeated_lines(odd).collect()}
