@@ -7,6 +7,7 @@ import os
 
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from visitlens.llm import archives, pieces
 
@@ -26,6 +27,18 @@ def test_ids_equal_the_library(codec, spark, sf001):
     assert [codec.decode(codec.encode(t)) for t in texts] == texts
 
 
+@pytest.mark.parametrize("options", [{"remove_extra_whitespaces": True}, {"add_dummy_prefix": False}])
+def test_a_models_own_rules_for_white_space_are_kept(options):
+    with open(pieces.default_model(), "rb") as file:
+        model = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    for option, value in options.items():
+        setattr(model.normalizer_spec, option, value)
+    changed = model.SerializeToString()
+    library, codec = sentencepiece.SentencePieceProcessor(model_proto=changed), pieces.PieceCodec(changed)
+    assert [codec.encode(t) for t in TEXTS] == library.encode(TEXTS)
+    assert [codec.decode(codec.encode(t)) for t in TEXTS] == library.decode(library.encode(TEXTS))
+
+
 def test_best_path_of_log_probabilities_equals_brute_force(codec):
     other = pieces.PieceCodec.__new__(pieces.PieceCodec)
     other.__dict__ |= codec.__dict__ | {"merges": False, "_known": {}}

@@ -21,3 +21,15 @@ def test_stages_keep_the_columns_and_shrink_the_documents(spark, sf001):
     final = corpus_pipeline.run(spark, sf001)
     assert final.columns == ["doc_id", "piece_ids", "n_pieces", "lossless"]
     assert final.where("not lossless").count() == 0 and final.count() > 500
+
+
+def test_stages_take_odd_rows_and_columns_of_any_name(spark, docs, sf001):
+    texts = [None, "", " \n ", "word " * 200_000, "same text of a few words here", "same text of a few words here"]
+    odd = docs(texts).selectExpr("*", "'a' as copies", "1 as _copy", "'b' as `x.y`", "'c' as score", "2 as component_id")
+    for rows in (odd, odd.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:4]:
+            assert stage(spark, rows, sf001).columns == odd.columns, name
+            kept = stage(spark, rows, sf001).collect()
+            assert all(row["copies"] == "a" and row["x.y"] == "b" for row in kept) and (kept == [] or rows is odd)
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, odd, sf001).collect()} == {0, 1, 2, 3, 4}
+    assert corpus_pipeline.encoded_documents(spark, odd, sf001).count() == len(texts)

@@ -1,9 +1,11 @@
 """Classifiers, rules and rates on made-up documents and on held-out labels."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from visitlens.llm import decision_lists, factorisation, mixing
+from visitlens.llm.tables import training_rows
 
 
 def test_quality_on_held_out_documents(spark, sf001):
@@ -76,3 +78,27 @@ def test_rates_meet_the_targets(spark, docs):
     many = mixing.mixed(docs(texts), labels, {"fruit": 0.9, "tools": 0.1}, at_most=["tools"])
     assert abs(mixing.expected_shares(many, ["fruit", "tools"])["tools"] - 0.1) < 0.01
     assert mixing.mixed(docs([]), labels, targets).agg(F.count("*")).first()[0] == 0
+
+
+def test_rates_equal_plain_descent(spark, caplog):
+    draw = np.random.default_rng(4)
+    posterior, tokens = draw.dirichlet([0.5, 0.5, 0.5], 400), draw.integers(0, 500, 400)
+    rows = [(int(n), p.tolist()) for n, p in zip(tokens, posterior)]
+    table = spark.createDataFrame(rows, "tokens bigint, posterior array<double>")
+    targets, rate = np.array([0.4, 0.35, 0.25]), np.ones(400)
+    reached = present = (tokens[:, None] * posterior).sum(axis=0)
+    while np.abs(reached - tokens.sum() * targets).max() > mixing.TOLERANCE * tokens.sum():
+        rate = np.maximum(rate - posterior @ ((reached - tokens.sum() * targets) / present), 0)
+        reached = ((tokens * rate)[:, None] * posterior).sum(axis=0)
+    got = [r[0] for r in table.select(mixing.fitted_rates(table, targets.tolist())).collect()]
+    assert got == pytest.approx(rate.tolist())
+    mixing.fitted_rates(table, targets.tolist(), max_steps=1)
+    assert "misses its target" in caplog.text
+
+
+def test_training_documents_are_bounded(docs, spark):
+    texts = [" ".join(f"w{k}" for k in range(100)) for _ in range(50)] + ["long " + " ".join(map(str, range(60_000)))]
+    prepared = docs(texts).selectExpr("doc_id", "cast(repeat('abcd', size(split(text, ' '))) as binary) as slots")
+    assert training_rows(prepared, 10**9).num_rows == 51
+    assert 0 < training_rows(prepared, 1000).num_rows <= 10
+    assert training_rows(prepared, 5).num_rows == 0

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import string
 from collections import Counter, defaultdict
 
@@ -143,3 +144,54 @@ def test_documents_may_have_columns_of_any_name(docs):
     odd = docs(["a\nb\nc", "a\nb\nc\nd"]).selectExpr("doc_id", "text", "doc_id as _covered", "'x' as `a.b`", "1 as start", "'y' as removed_lines")
     rows = {r.doc_id: r.asDict() for r in line_windows.without_repeated_lines(odd).collect()}
     assert rows[1] == {"doc_id": 1, "text": "d", "_covered": 1, "a.b": "x", "start": 1, "removed_lines": 3}
+
+
+def _matches(text, pattern, good=lambda match: True):
+    return [(m.start(), m.end()) for m in re.finditer(pattern, text) if good(m)]
+
+
+def _luhn(text):
+    digits = [int(c) for c in text if c.isdigit()]
+    doubled = [d * 2 - 9 * (d > 4) if i % 2 else d for i, d in enumerate(reversed(digits))]
+    return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
+def _known_identifiers(text):
+    found = {
+        "email": _matches(text, r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+        "ip": _matches(text, r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m[0].split("."))),
+        "card": _matches(text, r"[0-9]([\x20-]?[0-9])+", lambda m: _luhn(m[0])),
+        "phone": _matches(text, r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= sum(c.isdigit() for c in m[0]) <= 15),
+    }
+    return ",".join(f"{kind}:{a}:{b}" for kind, spans in found.items() for a, b in spans)
+
+
+def _known_credentials(text):
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(a, 0, b, "assign") for a, b in _matches(text, assign, lambda m: len(m[2]) >= 8)]
+    found += [(a, 1, b, "access") for a, b in _matches(text, "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16)]
+    found += [(a, 2, b, "hex") for a, b in _matches(text, "[0-9a-f]+", lambda m: len(m[0]) >= 32)]
+    return ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(found))
+
+
+def test_known_forms_equal_plain_patterns(docs):
+    draw = random.Random(9)
+    parts = ["a", "b@", ".", "-", " ", "4", "255", "256", "+1", "(", ")", "4111 1111 1111 1111", "@x.y", "é", "%", "_"]
+    parts += ["password", "TOKEN", "api_key", "apikey", "=", ":", '"', "'", "AKIA", "ABCD1234", "0123456789abcdef", "A", "/", "\n"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(25))) for _ in range(3000)]
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    for row in identifiers.personal_identifiers(docs(texts)).collect():
+        assert row.base_sha256 == digest(_known_identifiers(texts[row.doc_id])), texts[row.doc_id]
+    for row in secrets.secrets(docs(texts)).collect():
+        assert row.base_sha256 == digest(_known_credentials(texts[row.doc_id])), texts[row.doc_id]
+
+
+def test_short_random_keys_are_told_from_names(spark):
+    """22 characters are a key of 128 bits. All keys and names here are made up."""
+    draw = random.Random(12)
+    words = "user profile Setting version Network interface default Path request Handler index Buffer stream Value".split()
+    key = lambda: "".join(draw.choice(string.ascii_letters + string.digits + "+/") for _ in range(22))
+    names = {("_".join(draw.choice(words) for _ in range(4)) + str(draw.randrange(100)))[-22:] for _ in range(3000)}
+    rows = [(key(), True) for _ in range(500)] + [(name, False) for name in sorted(names)]
+    found = secrets.discoveries(secrets.randomness(spark.createDataFrame(rows, "value string, random boolean"))).collect()
+    assert sum(r.random for r in found) >= 450 and sum(not r.random for r in found) <= 0.01 * len(names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.joins import join_with_hot_keys
 from visitlens.llm.tables import saved
 
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
     edges = saved(links.where(F.col(left) != F.col(right)).select(u, v).distinct(), "links")
     state = _state(edges)
     while True:
-        edges = saved(_small_star(_large_star(edges)), "links")
+        edges = saved(_small_star(_large_star(edges, state[0]), state[0]), "links")
         before, state = state, _state(edges)
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
@@ -34,14 +35,15 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = edges.union(edges.select("v", "u")).toDF("u", "v")
-    lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    lowest = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
     larger = edges.toDF("v", "u")
-    return larger.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    # The centre of a large group has very many links.
+    return join_with_hot_keys(larger, lowest, ["u"], total).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(lowest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(lowest).distinct()
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    moved = join_with_hot_keys(edges, lowest, ["u"], total).where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(lowest.select("u", "m")).distinct()

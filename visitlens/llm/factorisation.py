@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import as_bytes, documents, id_and_text, table
+from visitlens.llm.tables import as_bytes, documents, id_and_text, table, training_rows
 
 WORD_SLOTS = 1 << 16
 LENGTH_CLASSES = 24
 RANK = 4
-# The model is fitted on at most so many labelled documents with at most so many features in all.
+# By default, the model is fitted on at most so many labelled documents with at most so many features in all.
 MAX_TRAINING_DOCUMENTS = 6000
 MAX_TRAINING_FEATURES = 4_000_000
 
@@ -115,10 +115,18 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: i
     return FactorisationMachine(float(bias), weights.astype(np.float32), factors.astype(np.float32))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> FactorisationMachine:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_features: int = MAX_TRAINING_FEATURES,
+) -> FactorisationMachine:
     """Fit on the documents that ``labels`` (doc_id, label) marks 0 or 1; other labels are left out.
 
-    At most ``max_documents`` take part, chosen by a hash of their id.
+    At most ``max_documents`` take part, and no more than have
+    ``max_features`` different words and statistics in all; both are chosen by
+    a hash of their id. Labels and documents that share an id are paired each
+    with each.
     """
     chosen = labels.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = id_and_text(docs).join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
@@ -137,9 +145,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_
             )
 
     schema = "doc_id bigint, label int, slots binary, feature_values binary"
-    got = texts.select("doc_id", "text", "label").mapInArrow(prepare, schema).toArrow().sort_by("doc_id")
-    sizes = np.cumsum([len(s.as_py()) // 4 for s in got.column("slots")])
-    got = got.slice(0, int(np.searchsorted(sizes, MAX_TRAINING_FEATURES, side="right")))
+    got = texts.select("doc_id", "text", "label").mapInArrow(prepare, schema)
+    got = training_rows(got, max_features)
     rows = [
         (np.frombuffer(s, np.int32), np.frombuffer(v, np.float32))
         for s, v in zip(got.column("slots").to_pylist(), got.column("feature_values").to_pylist())
@@ -164,14 +171,17 @@ def scored(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 def accepted(docs: DataFrame, model: FactorisationMachine, threshold: float) -> DataFrame:
     """The rows of ``docs`` whose text scores ``threshold`` or more, with all their columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_bytes(batch.column("text").fill_null(""))
+            texts = as_bytes(batch.column(text).fill_null(""))
             good = [shared.value.score(*features(text)) >= threshold for text in texts]
             yield batch.filter(pa.array(good, pa.bool_()))
 
-    return docs.mapInArrow(select, docs.schema)
+    # Arrow functions don't take columns of every name.
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    return numbered.mapInArrow(select, numbered.schema).toDF(*docs.columns)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -10,6 +10,7 @@ then compared on full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
@@ -207,7 +208,8 @@ def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         present[owner[low:high], ranks[low:high] - start] = 1
         common += present @ present.T
     union = sizes[:, None] + sizes[None, :] - common
-    return np.round(100 * common) >= np.round(100 * similarity) * union
+    least = Fraction(str(similarity))
+    return least.denominator * common >= least.numerator * union
 
 
 def run_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ descent so that the expected tokens of the domains meet the targets.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections.abc import Collection, Iterator
 
@@ -16,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.tables import as_bytes, documents, id_and_text, saved, table
+from visitlens.llm.tables import as_bytes, documents, id_and_text, saved, table, training_rows
 
 WORD_SLOTS = 1 << 16
-# The classifier is fitted on at most so many labelled documents.
+# By default, the classifier is fitted on at most so many labelled documents with at most so many features in all.
 MAX_TRAINING_DOCUMENTS = 6000
+MAX_TRAINING_FEATURES = 4_000_000
 MAX_STEPS = 60
 TOLERANCE = 1e-3
 # Share of all tokens that each domain should have.
 TARGETS = {"clean": 0.94, "toxic": 0.02, "poor": 0.04}
 
+log = logging.getLogger(__name__)
+
 _MARKS = [b"#*$%&|<>", b"!?", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n", b"0123456789"]
 SLOTS = WORD_SLOTS + len(_MARKS) + 2
 
@@ -48,15 +52,23 @@ def _posterior(weights: np.ndarray, slots: np.ndarray, values: np.ndarray) -> np
     return odds / odds.sum()
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> np.ndarray:
+def fit_domains(
+    docs: DataFrame,
+    labels: DataFrame,
+    domains: list[str],
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_features: int = MAX_TRAINING_FEATURES,
+) -> np.ndarray:
     """Weights (slot by domain) of a softmax classifier for the ``domain`` column of ``labels`` (doc_id, domain).
 
     Labels outside ``domains`` are left out. Every labelled document weighs the
     same, so that probabilities add up to the domains' true sizes; without
-    labelled documents all domains are equally likely.
+    labelled documents all domains are equally likely. At most
+    ``max_documents`` with ``max_features`` different words in all take part,
+    chosen by a hash of their id.
     """
     chosen = labels.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = F.broadcast(chosen.limit(MAX_TRAINING_DOCUMENTS).select("doc_id", "domain"))
+    chosen = F.broadcast(chosen.limit(max_documents).select("doc_id", "domain"))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +79,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: list[str]) -> np.nd
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "domain", "slots", "feature_values"])
 
     schema = "doc_id bigint, domain string, slots binary, feature_values binary"
-    got = id_and_text(docs).join(chosen, "doc_id").mapInArrow(prepare, schema).toArrow().sort_by("doc_id")
+    got = training_rows(id_and_text(docs).join(chosen, "doc_id").mapInArrow(prepare, schema), max_features)
     truth = np.array([domains.index(d) for d in got.column("domain").to_pylist()], int)
     rows = [
         (np.frombuffer(s, np.int32), np.frombuffer(v, np.float32))
@@ -114,13 +126,18 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - along(step)))
 
 
-def fitted_rates(classified: DataFrame, targets: list[float], at_most: list[bool] | None = None) -> Column:
+def fitted_rates(
+    classified: DataFrame, targets: list[float], at_most: list[bool] | None = None, max_steps: int = MAX_STEPS
+) -> Column:
     """Rates for which the expected tokens of each domain make up its share in ``targets``, the total unchanged.
 
     Least squares over the relative misses of the domains. Each step needs
     one sum for each domain over all documents. A domain without tokens cannot
     be met and does not move any rate. Where ``at_most`` is true, a domain that
     has less than its share keeps what it has, and the others fill the rest.
+    Targets that are still missed by more than TOLERANCE of all tokens after
+    ``max_steps`` are logged as a warning; ``expected_shares`` tells what the
+    rates reach.
     """
     sums = lambda rate: [
         F.coalesce(F.sum(F.col("tokens") * rate * F.col("posterior")[k]), F.lit(0.0)) for k in range(len(targets))
@@ -133,9 +150,13 @@ def fitted_rates(classified: DataFrame, targets: list[float], at_most: list[bool
         wanted = np.where(scarce, present, (present.sum() - present[scarce].sum()) * shares / shares[~scarce].sum())
     steps: list[list[float]] = []
     reached = present
-    while len(steps) < MAX_STEPS:
+    while True:
         miss = np.where(present > 0, (reached - wanted) / np.maximum(present, 1e-9), 0.0)
-        if np.abs(reached - wanted)[present > 0].max(initial=0) <= TOLERANCE * present.sum():
+        most = np.abs(reached - wanted)[present > 0].max(initial=0)
+        if most <= TOLERANCE * present.sum():
+            break
+        if len(steps) >= max_steps:
+            log.warning("after %s steps a domain still misses its target by %.2f %% of all tokens", max_steps, 100 * most / present.sum())
             break
         steps.append(miss.tolist())
         reached = np.array(classified.agg(*sums(_rate(steps))).first(), float)

@@ -26,6 +26,8 @@ from visitlens.llm.tables import documents, id_and_text
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _CACHED_CHUNKS = 400_000
+# Text that shows whether a model changes more than spaces before it looks for pieces.
+_SAMPLE = "  a  b ﬁ Ａ\xa0c\t é é\u200b\r\n "
 # Length and id of a character that no piece covers.
 _ALONE = (1, -1)
 _UNKNOWN_COST = 1e6
@@ -37,6 +39,10 @@ class PieceCodec:
     def __init__(self, model: bytes):
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(source.get_piece_size())
+        # The model's own rules: Unicode forms, white space, and whether a space is put in front.
+        self._normalised = source.normalize
+        self._plain = source.normalize(_SAMPLE) == SPACE + _SAMPLE.replace(" ", SPACE)
+        self._prefix = len(source.normalize("a")) - 1
         plain = [i for i in ids if not (source.is_control(i) or source.is_byte(i) or source.is_unknown(i) or source.is_unused(i))]
         self.unknown = source.unk_id()
         self.text_of = {i: source.id_to_piece(i) for i in plain}
@@ -64,7 +70,7 @@ class PieceCodec:
         """Ids of a text. An empty text has none."""
         if not text:
             return []
-        marked = SPACE + text.replace(" ", SPACE)
+        marked = SPACE + text.replace(" ", SPACE) if self._plain else self._normalised(text)
         if self.chunks is None:
             return self._best(marked)
         result, known = [], self._known
@@ -80,9 +86,9 @@ class PieceCodec:
         return result
 
     def decode(self, ids: list[int]) -> str:
-        """The text of ids, with bytes put together to characters."""
+        """The text of ids, with bytes put together to characters; as the model's rules left it."""
         bytes_of = self.bytes_of
-        return b"".join([bytes_of.get(i, b"\xef\xbf\xbd") for i in ids]).decode("utf-8", "replace")[1:]
+        return b"".join([bytes_of.get(i, b"\xef\xbf\xbd") for i in ids]).decode("utf-8", "replace")[self._prefix :]
 
     def _best(self, chunk: str) -> list[int]:
         """Single pass over the chunk: at each position, the last piece of the best way there."""

@@ -6,11 +6,14 @@ Three tests look at each one: how even the use of the alphabet is
 (chi-squared), how often values cross the middle of the alphabet (runs), and
 whether neighbours depend on each other (serial correlation). Each length
 class has its own false-discovery control, as short strings look random more
-easily. Everything runs on Spark's own functions.
+easily. In base64, where short keys repeat too few characters to tell, the
+kinds of neighbouring characters are compared with those in names. Everything runs on Spark's own functions.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,9 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
 KINDS = ["assign", "access", "hex", "random"]
 
-# Share of false discoveries accepted in each length class.
+# Share of false discoveries accepted among strings of 32 characters or more, and among shorter ones.
 FALSE_DISCOVERIES = 0.001
+FALSE_SHORT_DISCOVERIES = 0.02
 # The runs and correlation tests reject a string beyond this many standard errors.
 TEST_ERRORS = 3.3
 # Alphabet in order of value, and how often two characters of ordinary text in it are equal.
@@ -35,6 +39,19 @@ ENCODINGS = {
     "base32": ("^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
     "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.06),
 }
+# Kinds of characters: vowels, frequent and rare consonants, the same as capitals, digits, and signs.
+CHARACTER_KINDS = ["aeiou", "tnsrlhdcmpg", "jqxzkvwybf", "AEIOU", "TNSRLHDCMPG", "JQXZKVWYBF", "0123456789", "+/"]
+# How often, in percent, a character of each kind (column) follows one of another (row) in names from program text.
+NEIGHBOURS_IN_NAMES = [
+    [7, 68, 11, 2, 1, 0.5, 3, 8],
+    [42, 25, 5, 4, 2, 0.5, 6, 16],
+    [21, 28, 10, 8, 5, 1, 17, 11],
+    [1, 10, 12, 11, 48, 6, 6, 6],
+    [5, 12, 2, 22, 30, 8, 8, 13],
+    [5, 3, 1, 16, 47, 6, 11, 11],
+    [4, 11, 6, 3, 1, 1, 58, 16],
+    [10, 44, 6, 6, 12, 9, 10, 3],
+]
 
 
 def _spans(kind: int, pattern: str, value_group: int = 0) -> Column:
@@ -80,11 +97,26 @@ def _upper_tail(z: Column) -> Column:
     return F.exp(-z * z / 2) / 2.5066282746310002 * series
 
 
+def _unlike_names(neighbours: Column) -> Column:
+    """Logarithm of how much likelier the neighbours of a base64 string are in a random one than in a name."""
+    alphabet = ENCODINGS["base64"][1]
+    kind_of = F.array(*[F.lit(next(i for i, kind in enumerate(CHARACTER_KINDS) if c in kind)) for c in alphabet])
+    ratios = [
+        log(len(kind) / len(alphabet) / (percent / sum(row)))
+        for row in NEIGHBOURS_IN_NAMES
+        for kind, percent in zip(CHARACTER_KINDS, row)
+    ]
+    ratio_of = F.array(*map(F.lit, ratios))
+    pair = lambda x: F.get(kind_of, x["a"]) * len(CHARACTER_KINDS) + F.get(kind_of, x["b"])
+    return F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + F.get(ratio_of, pair(x)))
+
+
 def randomness(candidates: DataFrame) -> DataFrame:
     """Test results of each ``value``: ``encoding, length, p_words, crossings, correlation``.
 
     ``p_words`` is the chance that ordinary text of this length uses its
-    alphabet so evenly; the other two are in standard errors from what random
+    alphabet so evenly or, in base64, that a name has neighbours so unlike
+    names; the other two are in standard errors from what random
     strings show. Strings of letters only, or of digits only, are no candidates.
     """
     value = F.regexp_replace("value", "=+$", "")
@@ -112,21 +144,28 @@ def randomness(candidates: DataFrame) -> DataFrame:
     )
     middle = (size - 1) / 2
     crossed = F.size(F.filter(neighbours, lambda x: (x["a"] > middle) != (x["b"] > middle))).cast("double")
+    even = F.when(evenness > 0, _upper_tail(evenness)).otherwise(1.0)
+    # A name exceeds a likelihood ratio of r with a chance of 1/r at most. Two tests double the chance of an error.
+    unlike = F.when(F.col("encoding") == "base64", 2 * F.least(even, F.exp(-_unlike_names(neighbours)))).otherwise(even)
     products = F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + (x["a"] - middle) * (x["b"] - middle))
     return named.select(
         *candidates.columns,
         "encoding",
         "length",
-        F.when(evenness > 0, _upper_tail(evenness)).otherwise(1.0).alias("p_words"),
+        F.least(unlike, F.lit(1.0)).alias("p_words"),
         uneven.alias("unevenness"),
         ((crossed - (n - 1) / 2) / F.sqrt((n - 1) / 4)).alias("crossings"),
         (products / (F.sqrt(n - 1) * (size * size - 1) / 12)).alias("correlation"),
     )
 
 
-def discoveries(tested: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame:
+def discoveries(
+    tested: DataFrame, share: float = FALSE_DISCOVERIES, short_share: float = FALSE_SHORT_DISCOVERIES
+) -> DataFrame:
     """Rows whose ``p_words`` passes the false-discovery control of their length class.
 
+    ``short_share`` holds for strings of less than 32 characters.
+
     The step-up rule needs the rank of each probability; ranks come from counts
     in fixed steps of its logarithm, so no sort of all candidates is needed.
     """
@@ -139,7 +178,8 @@ def discoveries(tested: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFram
     reached = lambda s: F.aggregate(
         "steps", F.lit(0).cast("bigint"), lambda total, x: total + F.when(x["_step"] >= s, x["n"]).otherwise(0)
     )
-    passes = F.filter("steps", lambda x: F.pow(F.lit(10.0), -x["_step"] / 10) * F.col("all") <= share * reached(x["_step"]))
+    accepted = F.when(F.col("_class") < 10, short_share).otherwise(share)
+    passes = F.filter("steps", lambda x: F.pow(F.lit(10.0), -x["_step"] / 10) * F.col("all") <= accepted * reached(x["_step"]))
     limits = lists.select("_class", F.array_min(F.transform(passes, lambda x: x["_step"])).alias("_limit"))
     steady = (F.abs("crossings") <= TEST_ERRORS) & (F.abs("correlation") <= TEST_ERRORS) & (F.col("unevenness") <= TEST_ERRORS)
     kept = tested.join(F.broadcast(limits.where("_limit is not null")), "_class").where((F.col("_step") >= F.col("_limit")) & steady)
