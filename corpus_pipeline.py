@@ -7,7 +7,7 @@ be run again on its own. ``tables_dir`` holds the tables documents and labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import factorisation, line_windows, minhash, mixing, pieces
@@ -19,6 +19,11 @@ SIMILARITY = 0.8
 TARGETS = {"clean": 0.98, "toxic": 0.02}
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    """All columns, whatever characters their names hold."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return factorisation.accepted(docs, factorisation.quality_model(spark, tables_dir), QUALITY_THRESHOLD)
@@ -29,7 +34,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     cut = line_windows.without_repeated_lines(docs)
     kept = cut.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x09-\x0D\x20]"))
     length = F.when(F.col("removed_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", length.cast("bigint")).select(docs.columns)
+    return kept.withColumn("n_chars", length.cast("bigint")).select(_columns(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +46,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def target_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that clean and toxic text meet their target shares; toxic text is never repeated."""
     labels = mixing.label_domains(table(spark, tables_dir, "labels"))
-    copies = mixing.mixed(docs, labels, TARGETS, at_most=["toxic"]).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    copies = mixing.mixed(docs, labels, TARGETS, at_most=["toxic"]).where("copies > 0").select("doc_id", "copies")
+    # Each row is packed, as docs may have columns of any name.
+    rows = docs.select("doc_id", F.struct(_columns(docs)).alias("row"))
+    return rows.join(copies, "doc_id").select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
