@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from visitlens.llm import embeddings, groups, minhash
 from visitlens.llm.components import connected_components
@@ -112,6 +113,46 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 140)}
 
 
+def _numbered_groups(spark, numbers, block):
+    """One group of all numbers, with the numbers as values."""
+    n = len(numbers)
+    rows = spark.createDataFrame(list(enumerate(numbers)), "doc_id bigint, value bigint")
+    blocks = F.lit(-(-n // block)).cast("bigint").alias("blocks")
+    members = rows.select(
+        F.lit(1).cast("bigint").alias("grp"), "doc_id", F.lit(1 / block).alias("weight"), F.lit(n).alias("n"), blocks
+    )
+    return members, rows
+
+
+@pytest.mark.parametrize("spread", [1, 40, 400])
+def test_links_across_blocks_connect_what_all_pairs_connect(spark, spread):
+    draw = random.Random(spread)
+    numbers = [draw.randrange(10 * spread) for _ in range(120)]
+
+    def near(values):
+        v = values.to_numpy()
+        return np.abs(v[:, None] - v[None, :]) <= 10
+
+    pairs = [(i, j) for i in range(120) for j in range(i) if abs(numbers[i] - numbers[j]) <= 10]
+    links = [(r.a, r.b) for r in groups.links_within_groups(*_numbered_groups(spark, numbers, 9), near).collect()]
+    assert _smallest_reachable(range(120), links) == _smallest_reachable(range(120), pairs)
+
+
+def test_values_of_one_large_group_are_sent_in_proportion_to_its_size(spark):
+    """Near copies but for two members that are like nobody else."""
+    for n in [500, 2000]:
+        sent = spark.sparkContext.accumulator(0)
+
+        def same(values, sent=sent):
+            sent.add(len(values))
+            v = values.to_numpy()
+            return v[:, None] == v[None, :]
+
+        links = groups.links_within_groups(*_numbered_groups(spark, [7] * (n - 2) + [8, 9], 100), same).collect()
+        assert len({r.a for r in links if r.a != r.b}) >= n - 3
+        assert n <= sent.value <= 4 * n
+
+
 def test_roots_of_a_link_matrix():
     linked = np.zeros((5, 5), bool)
     for a, b in [(0, 3), (3, 4)]:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.tables import saved
+
+# About so many members of a large group are compared with all others first.
+PIVOTS = 20
+
 
 def in_block_pairs(members: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
     """Deal each group's members to ``blocks`` blocks and repeat them once for each pair of blocks they take part in.
@@ -64,3 +69,74 @@ def component_roots(linked: np.ndarray) -> np.ndarray:
             front = np.flatnonzero(reached)
             roots[front] = start
     return roots
+
+
+def forest(ids: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link from each member to the first of its component, instead of all pairs."""
+    moved = np.flatnonzero(roots != np.arange(len(ids)))
+    return ids[moved], ids[roots[moved]]
+
+
+def links_within_groups(
+    members: DataFrame, values: DataFrame, alike: Callable[[pa.ChunkedArray], np.ndarray]
+) -> DataFrame:
+    """Links ``a, b`` that connect the members of each group exactly as all its alike pairs would.
+
+    ``members`` has ``grp, doc_id``, ``weight`` (the share of a block that the
+    member fills) and, the same for all of a group, ``n`` (its members) and
+    ``blocks`` (its weight rounded up). ``values`` has ``doc_id, value``;
+    ``alike`` turns some values into the symmetric matrix of alike pairs.
+
+    A group of one block is compared as a whole. In a larger one each block
+    is first compared with itself and with a few members that all blocks
+    share, the pivots. Members connected to the first pivot are connected to
+    each other, so only pairs with someone who isn't are left: those members
+    then meet every block. The values of a group of near copies are so sent
+    a few times, however large it is; no task holds more than two blocks.
+    """
+    rows = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    chance = F.least(F.lit(PIVOTS) / F.col("n"), 1 / F.col("blocks"))
+    drawn = F.pmod(F.xxhash64(F.lit("pivot"), "doc_id"), F.lit(1 << 30)) < chance * (1 << 30)
+    pivot = (F.col("blocks") > 1) & drawn
+    first = rows.select(
+        "grp", "doc_id", pivot.alias("pivot"), (F.col("blocks") > 1).alias("split"),
+        F.explode(F.when(pivot, every_block).otherwise(F.array("own"))).alias("block"),
+    ).withColumn("part", F.xxhash64("grp", "block"))
+
+    def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in runs(batches):
+            ids = part.column("doc_id").to_numpy()
+            roots = component_roots(alike(part.column("value")))
+            a, b = forest(ids, roots)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "grp"])
+            if part.column("split")[0].as_py():
+                pivots = np.flatnonzero(part.column("pivot").to_numpy())
+                settled = roots[pivots[ids[pivots].argmin()]] if len(pivots) else -1
+                left = np.flatnonzero(roots != settled)
+                groups = part.column("grp").combine_chunks().take(pa.array(left))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[left]), groups], ["a", "b", "grp"])
+
+    sent = by_part(values.join(first.drop("block"), "doc_id"))
+    found = saved(sent.mapInArrow(within_blocks, "a bigint, b bigint, grp bigint"), "links-within-blocks")
+    links = found.where("grp is null").select("a", "b")
+    left = found.where("grp is not null").select("grp", F.col("a").alias("doc_id")).distinct()
+    if left.isEmpty():
+        return links.distinct()
+
+    open_members = rows.where("blocks > 1").join(left.withColumn("open", F.lit(True)), ["grp", "doc_id"], "left")
+    sizes = open_members.where("open").groupBy("grp").agg(F.ceil(F.sum("weight")).alias("open_blocks"))
+    every_open = F.sequence(F.lit(0).cast("bigint"), F.col("open_blocks") - 1)
+    own_open = F.pmod(F.xxhash64(F.lit("open"), "doc_id"), F.col("open_blocks"))
+    meets = F.transform(every_open, lambda other: F.xxhash64("grp", "own", other))
+    visits = F.transform(every_block, lambda other: F.xxhash64("grp", other, own_open))
+    parts = F.when(F.col("open"), F.array_distinct(F.concat(meets, visits))).otherwise(meets)
+    second = open_members.join(sizes, "grp").select("doc_id", F.explode(parts).alias("part"))
+
+    def across_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in runs(batches):
+            a, b = forest(part.column("doc_id").to_numpy(), component_roots(alike(part.column("value"))))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    across = by_part(values.join(second, "doc_id")).mapInArrow(across_blocks, "a bigint, b bigint")
+    return links.union(across).distinct()

@@ -3,8 +3,8 @@
 Each permutation gives two signature values, its smallest and its largest
 hash, so a signature takes half the hash evaluations of plain MinHash. One
 byte of each value is kept; some bytes make a band, the fewer the lower the
-similarity asked for, and documents that share a band are compared by their signatures. Whoever may reach the similarity is
-then compared on full shingle sets.
+similarity asked for. Documents that share a band are compared by their
+signatures, and whoever may reach the similarity then on full shingle sets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm.components import connected_components
-from visitlens.llm.groups import by_part, component_roots, in_block_pairs, runs
+from visitlens.llm.groups import links_within_groups
 from visitlens.llm.tables import as_bytes, documents, id_and_text, saved
 
 SHINGLE_WORDS = 5
@@ -146,48 +146,38 @@ def _candidate_links(distinct: DataFrame, similarity: float) -> DataFrame:
     band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width))
     placed = distinct.select("doc_id", F.explode(F.array(*[band(i) for i in range(bands)])).alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(placed.join(shared, "bucket"), "band-members")
-    members = members.join(distinct.select("doc_id", "signature"), "doc_id")
-    parts = in_block_pairs(members, "bucket", "doc_id", F.ceil(F.col("n") / BLOCK_DOCUMENTS))
+    members = placed.join(shared, "bucket").select(
+        F.col("bucket").alias("grp"),
+        "doc_id",
+        F.lit(1 / BLOCK_DOCUMENTS).alias("weight"),
+        "n",
+        F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks"),
+    )
     least = similarity - ESTIMATE_MARGIN
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in runs(batches):
-            ids = part.column("doc_id").to_numpy()
-            if len(ids) < 2:
-                continue
-            values = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-            alike = np.stack([(values == one).mean(axis=1) for one in values]) >= least + (1 - least) / 256
-            yield _forest(ids, alike)
-
-    return by_part(parts.select("part", "doc_id", "signature")).mapInArrow(compare, "a bigint, b bigint").distinct()
-
+    def alike(found: pa.ChunkedArray) -> np.ndarray:
+        values = np.frombuffer(b"".join(found.to_pylist()), np.uint8).reshape(len(found), -1)
+        return np.stack([(values == one).mean(axis=1) for one in values]) >= least + (1 - least) / 256
 
-def _forest(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
-    """One link from each member to the first of its group, instead of all pairs."""
-    roots = component_roots(linked)
-    moved = np.flatnonzero(roots != np.arange(len(ids)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[roots[moved]])], ["a", "b"])
+    values = distinct.select("doc_id", F.col("signature").alias("value"))
+    return links_within_groups(saved(members, "band-members"), values, alike)
 
 
 def _confirmed_links(
     docs: DataFrame, distinct: DataFrame, clusters: DataFrame, similarity: float, width: int
 ) -> DataFrame:
     """Links that hold on full shingle sets, among the documents of each candidate cluster."""
-    placed = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    placed = placed.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    sizes = placed.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("shingles") / BLOCK_SHINGLES))
-    blocks = F.least(blocks, F.col("n"))
-    parts = saved(in_block_pairs(placed.join(sizes, "cluster"), "cluster", "doc_id", blocks), "cluster-parts")
-    texts = id_and_text(docs).join(parts.select("doc_id", "part"), "doc_id")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in runs(batches):
-            sets = [shingle_hashes(text, width) for text in as_bytes(part.column("text").combine_chunks())]
-            yield _forest(part.column("doc_id").to_numpy(), similar_sets(sets, similarity))
-
-    return by_part(texts).mapInArrow(compare, "a bigint, b bigint").distinct()
+    weight = F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.col("n_shingles") / BLOCK_SHINGLES)
+    placed = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
+    placed = placed.join(distinct.select("doc_id", weight.alias("weight")), "doc_id")
+    sizes = placed.groupBy("grp").agg(F.count("*").alias("n"), F.ceil(F.sum("weight")).alias("blocks"))
+    members = placed.join(sizes.withColumn("blocks", F.least("blocks", "n")), "grp")
+
+    def alike(texts: pa.ChunkedArray) -> np.ndarray:
+        return similar_sets([shingle_hashes(text, width) for text in as_bytes(texts.combine_chunks())], similarity)
+
+    values = id_and_text(docs).withColumnRenamed("text", "value")
+    return links_within_groups(saved(members, "cluster-members"), values, alike)
 
 
 def similar_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
