@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm.components import connected_components
 from visitlens.llm.groups import links_within_groups
+from visitlens.llm.joins import join_with_hot_keys
 from visitlens.llm.tables import as_bytes, documents, id_and_text, saved
 
 SHINGLE_WORDS = 5
@@ -113,10 +114,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, width: int = SHIN
     """
     marked = saved(signatures(docs, width), "signatures")
     # Equal sets first: one representative stands for any number of copies.
-    first = marked.where("signature is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    classes = saved(
-        marked.select("doc_id", "set_hash").join(first, "set_hash").select("doc_id", "first_id"), "equal-sets"
-    )
+    worded = marked.where("signature is not null").select("doc_id", "set_hash")
+    first = worded.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    placed = join_with_hot_keys(worded, saved(first, "first-of-equal"), ["set_hash"], worded.count())
+    classes = saved(placed.select("doc_id", "first_id"), "equal-sets")
     distinct = marked.join(classes.where("doc_id = first_id").select("doc_id"), "doc_id").select(
         "doc_id", "n_shingles", "signature"
     )
