@@ -21,6 +21,7 @@ from visitlens.plans import incremental
 from visitlens.plans.incremental import AudienceState, unmerged_rounds
 from visitlens.plans.reports import category_audience, run_category_audience
 from visitlens.sources.tables import click_lines
+from visitlens.streaming import history
 from visitlens.streaming.queries import (
     AudienceStream,
     HourlyClicksStream,
@@ -85,7 +86,9 @@ def _pairs(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_audience_stream_restarts_without_loss(spark, rules, tmp_path):
+@pytest.mark.parametrize("merged", [16, 2])
+def test_audience_stream_restarts_without_loss(spark, rules, tmp_path, monkeypatch, merged):
+    monkeypatch.setattr(history, "MERGED", merged)
     files = _deliveries()
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     _land(spark, landing, files, [0, 1])
@@ -96,10 +99,26 @@ def test_audience_stream_restarts_without_loss(spark, rules, tmp_path):
     expected = category_audience(_batch_clicks(spark, files, range(5)), rules)
     assert _pairs(stream.audience(spark), "category", "users") == _pairs(expected, "category", "users")
     # Users who come back in later batches are written once.
-    pairs = _pairs(spark.read.parquet(stream.pairs_path), "category", "uid")
+    pairs = _pairs(stream.pairs.before(spark, 5), "category", "uid")
     assert pairs == [("news", "u1"), ("news", "u3"), ("video", "u2")]
 
 
+def test_history_of_many_batches_lies_in_few_folders(spark, tmp_path, monkeypatch):
+    rows = history.BatchHistory(str(tmp_path), "n bigint")
+    assert all(len(rows.folders_before(n)) <= 15 * 5 for n in (0, 1, 15, 16, 17, 255, 1_000_000, 1_048_575))
+    monkeypatch.setattr(history, "MERGED", 3)
+    numbers = lambda df: sorted(r.n for r in df.collect())
+    # The first batch has nothing to write; the eighth and ninth run twice.
+    for batch in [1, 2, 3, 4, 5, 6, 7, 7, 8, 8, 9, 10]:
+        assert numbers(rows.before(spark, batch)) == list(range(1, batch))
+        rows.write(spark.range(batch, batch + 1).toDF("n"), batch)
+    assert len(rows.folders_before(11)) == 3
+    assert numbers(rows.of(spark, 10)) == [10]
+    # Merging leaves out what is no longer needed.
+    rows.write(spark.range(11, 12).toDF("n"), 11, F.col("n") > 9)
+    assert numbers(rows.before(spark, 12)) == [*range(1, 9), 10, 11]
+
+
 def test_user_count_stream_never_decreases(spark, tmp_path):
     files = _deliveries()
     landing = str(tmp_path / "landing")
@@ -162,7 +181,9 @@ def test_hourly_stream_drops_late_rows_and_matches_row_by_row_rule(spark, rules,
     assert _pairs(stream.emitted(spark), "window_start", "category", "visits") == final
 
 
-def test_hourly_users_count_once_across_batches_and_restarts(spark, rules, tmp_path):
+@pytest.mark.parametrize("merged", [16, 2])
+def test_hourly_users_count_once_across_batches_and_restarts(spark, rules, tmp_path, monkeypatch, merged):
+    monkeypatch.setattr(history, "MERGED", merged)
     files = _deliveries()
     # u1 comes back in the hour of an earlier file, once with a new user; one visit is too late.
     files[1] += [f"{uid}{T}http://n.test/y{T}{T}{BASE + 20}{T}t" for uid in ("u1", "u1", "u4")]

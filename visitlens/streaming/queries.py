@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from visitlens.functions.epoch import SECONDS_PER_DAY, hour_start
+from visitlens.functions.epoch import hour_start
 from visitlens.operators.audience import count_by_key
 from visitlens.operators.parse import parse_clicks
 from visitlens.operators.rules import RuleSet
 from visitlens.operators.visits import audit_clicks, category_visits
 from visitlens.plans.reports import DEFAULT_MIN_DAYS
 from visitlens.sources.paths import path_exists
+from visitlens.streaming.history import BatchHistory
 
-
-PAIRS_SCHEMA = "category string, uid string, batch_id bigint"
+PAIRS_SCHEMA = "category string, uid string"
 AUDIENCE_SCHEMA = "category string, users bigint, batch_id bigint"
 OPEN_SCHEMA = "window_start timestamp, category string, total bigint, max_ts bigint"
 WINDOW_SCHEMA = f"{OPEN_SCHEMA}, batch_id bigint, open boolean"
-MEMBER_SCHEMA = "window_start timestamp, category string, uid string, batch_id bigint, unix_day bigint"
+MEMBER_SCHEMA = "window_start timestamp, category string, uid string"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *inner: str) -> None:
@@ -71,8 +71,8 @@ class AudienceStream:
     min_days: int = DEFAULT_MIN_DAYS
 
     @property
-    def pairs_path(self) -> str:
-        return f"{self.state_dir}/habitual_pairs"
+    def pairs(self) -> BatchHistory:
+        return BatchHistory(f"{self.state_dir}/habitual_pairs", PAIRS_SCHEMA)
 
     @property
     def audience_path(self) -> str:
@@ -87,23 +87,17 @@ class AudienceStream:
             reached = batch.where(F.size("days") >= self.min_days).select("category", "uid").persist()
             try:
                 # Earlier pairs are scanned against the few of this batch, not shuffled or written again.
-                earlier = self._pairs(spark).where(F.col("batch_id") < batch_id).select("category", "uid")
-                known = earlier.join(reached, ["category", "uid"], "left_semi")
-                _write_batch(reached.join(known, ["category", "uid"], "left_anti"), self.pairs_path, batch_id)
+                known = self.pairs.before(spark, batch_id).join(reached, ["category", "uid"], "left_semi")
+                self.pairs.write(reached.join(known, ["category", "uid"], "left_anti"), batch_id)
             finally:
                 reached.unpersist()
-            added = count_by_key(self._pairs(spark).where(F.col("batch_id") == batch_id), "category", "users")
+            added = count_by_key(self.pairs.of(spark, batch_id), "category", "users")
             total = added.union(self._snapshot(spark, batch_id - 1)).groupBy("category").agg(F.sum("users").alias("users"))
             # A new snapshot per batch: readers never see a table half rewritten.
             _write_batch(total.coalesce(1), self.audience_path, batch_id)
 
         return _start(day_sets, self.state_dir, process, "update", once)
 
-    def _pairs(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.pairs_path):
-            return spark.createDataFrame([], PAIRS_SCHEMA)
-        return spark.read.schema(PAIRS_SCHEMA).parquet(self.pairs_path)
-
     def _snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The audience written by one batch; empty where there was none yet."""
         path = f"{self.audience_path}/batch_id={batch_id}"
@@ -291,34 +285,31 @@ class HourlyClicksStream:
 class HourlyUsersStream(HourlyClicksStream):
     """Hourly distinct users per category, under the same rule for late visits.
 
-    ``members`` holds every (window, category, uid) once, in the partition of
-    the batch that first saw it. A batch compares its own users with the
-    members of the days it touches, writes those that are new, and adds their
-    number to the windows; so totals are exact and current hours can be read
-    at any time. Members of closed windows are never read again.
+    ``members`` holds every (window, category, uid) once, as written by the
+    batch that first saw it. A batch compares its own users with the members
+    of the hours it touches, writes those that are new, and adds their number
+    to the windows; so totals are exact and current hours can be read at any
+    time. Members of closed windows are left out when batches are merged.
     """
 
     measure = "users"
     columns = (*HourlyClicksStream.columns, "uid")
 
     @property
-    def members_path(self) -> str:
-        return f"{self.state_dir}/members"
+    def members(self) -> BatchHistory:
+        return BatchHistory(f"{self.state_dir}/members", MEMBER_SCHEMA)
 
     def _added(self, kept: DataFrame, batch_id: int) -> DataFrame:
         keys = ["window_start", "category", "uid"]
         seen = kept.groupBy(*keys).agg(F.max("ts_seconds").alias("max_ts"))
-        seen = seen.withColumn("unix_day", F.floor(F.unix_seconds("window_start") / SECONDS_PER_DAY))
-        days = kept.agg(F.min("ts_seconds"), F.max("ts_seconds")).first()
-        if days[0] is not None and path_exists(kept.sparkSession, self.members_path):
-            first, last = (t // SECONDS_PER_DAY for t in days)
-            members = kept.sparkSession.read.schema(MEMBER_SCHEMA).parquet(self.members_path)
-            members = members.where(F.col("unix_day").between(first, last) & (F.col("batch_id") < batch_id))
-            seen = seen.join(members.select(*keys, F.lit(1).alias("_known")), keys, "left")
-        else:
-            seen = seen.withColumn("_known", F.lit(None).cast("int"))
-        new = seen.where(F.col("_known").isNull()).select(*keys, "unix_day")
-        _write_batch(new, self.members_path, batch_id, "unix_day")
+        first, last = kept.agg(F.min("ts_seconds"), F.max("ts_seconds")).first()
+        newest = F.lit(last).cast("bigint")
+        hours = F.col("window_start").between(hour_start(F.lit(first).cast("bigint")), hour_start(newest))
+        members = self.members.before(kept.sparkSession, batch_id).where(hours)
+        seen = seen.join(members.withColumn("_known", F.lit(1)), keys, "left")
+        # Visits this far behind the newest one are dropped from now on.
+        still_open = newest.isNull() | (F.unix_seconds("window_start") + 3600 > newest - self.delay_seconds)
+        self.members.write(seen.where(F.col("_known").isNull()).select(*keys), batch_id, still_open)
         return seen.groupBy("window_start", "category").agg(
             F.count_if(F.col("_known").isNull()).alias("total"), F.max("max_ts").alias("max_ts")
         )
