@@ -8,6 +8,8 @@ writes the same rows again instead of adding them twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,10 @@ from visitlens.plans.reports import DEFAULT_MIN_DAYS
 from visitlens.sources.paths import path_exists
 from visitlens.streaming.history import BatchHistory
 
+# Every batch runs one task for each partition of a stream's state, whatever the batch holds, and each
+# task reports figures on all partitions to the driver. Spark keeps the number from a stream's first start.
+STATE_PARTITIONS = 32
+
 PAIRS_SCHEMA = "category string, uid string"
 AUDIENCE_SCHEMA = "category string, users bigint, batch_id bigint"
 OPEN_SCHEMA = "window_start timestamp, category string, total bigint, max_ts bigint"
@@ -42,6 +48,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *inner: str) -> None:
     )
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Start streams with at most ``most`` shuffle partitions; the session's own setting is put back afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(own), most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, own)
+
+
 def _start(df: DataFrame, state_dir: str, process, output_mode: str, once: bool) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode(output_mode)
@@ -124,6 +142,7 @@ class UserCountStream:
     """
 
     state_dir: str
+    state_partitions: int = STATE_PARTITIONS
 
     @property
     def new_users_path(self) -> str:
@@ -141,7 +160,8 @@ class UserCountStream:
             fresh = batch.agg(F.count_if(F.col("first_seen") == F.col("last_seen")).cast("bigint").alias("new_users"))
             _write_batch(fresh, self.new_users_path, batch_id)
 
-        return _start(seen, self.state_dir, process, "update", once)
+        with _shuffle_partitions(clicks.sparkSession, self.state_partitions):
+            return _start(seen, self.state_dir, process, "update", once)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """``(batch_id, users)``: the running total after every batch."""
