@@ -131,17 +131,20 @@ def test_user_count_stream_never_decreases(spark, tmp_path):
     assert stream.users(spark).first().users == expected
 
 
-def test_user_count_keeps_its_state_in_few_partitions(spark, tmp_path):
+@pytest.mark.parametrize("kind", [UserCountStream, AudienceStream])
+def test_streams_keep_their_state_in_few_partitions_and_update_it_once(spark, rules, tmp_path, kind):
     _land(spark, str(tmp_path / "landing"), _deliveries(), range(5))
     own = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
-        query = UserCountStream(str(tmp_path / "state")).start(landed_click_files(spark, str(tmp_path / "landing")))
+        clicks = landed_click_files(spark, str(tmp_path / "landing"))
+        query = kind(str(tmp_path / "state")).start(clicks, *([rules] if kind is AudienceStream else []))
         query.awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", own)
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 32
+    state = query.lastProgress["stateOperators"][0]
+    assert (state["numShufflePartitions"], state["numStateStoreInstances"]) == (32, 32)
 
 
 def test_rejection_stream_matches_audit(spark, rules, tmp_path):

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from visitlens.functions.epoch import hour_start
-from visitlens.operators.audience import count_by_key
 from visitlens.operators.parse import parse_clicks
 from visitlens.operators.rules import RuleSet
 from visitlens.operators.visits import audit_clicks, category_visits
@@ -48,6 +48,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *inner: str) -> None:
     )
 
 
+def _resolved_once(rule_set: RuleSet, state_dir: str) -> RuleSet:
+    """The same rules, stored for one run of a stream; otherwise every batch would resolve them again."""
+    path = f"{state_dir}/rules/{uuid4().hex}"
+    rule_set.resolved.write.parquet(path)
+    stored = rule_set.resolved.sparkSession.read.schema(rule_set.resolved.schema).parquet(path)
+    return replace(rule_set, resolved=stored)
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """Start streams with at most ``most`` shuffle partitions; the session's own setting is put back afterwards."""
@@ -87,6 +95,7 @@ class AudienceStream:
 
     state_dir: str
     min_days: int = DEFAULT_MIN_DAYS
+    state_partitions: int = STATE_PARTITIONS
 
     @property
     def pairs(self) -> BatchHistory:
@@ -97,24 +106,25 @@ class AudienceStream:
         return f"{self.state_dir}/audience"
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, tz: str = "UTC", once: bool = True) -> StreamingQuery:
-        visits = category_visits(clicks, rule_set, tz)
+        visits = category_visits(clicks, _resolved_once(rule_set, self.state_dir), tz)
         day_sets = visits.groupBy("uid", "category").agg(F.collect_set("day").alias("days"))
 
         def process(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            reached = batch.where(F.size("days") >= self.min_days).select("category", "uid").persist()
-            try:
-                # Earlier pairs are scanned against the few of this batch, not shuffled or written again.
-                known = self.pairs.before(spark, batch_id).join(reached, ["category", "uid"], "left_semi")
-                self.pairs.write(reached.join(known, ["category", "uid"], "left_anti"), batch_id)
-            finally:
-                reached.unpersist()
-            added = count_by_key(self.pairs.of(spark, batch_id), "category", "users")
+            # Written first, because every further use of the batch itself would run its state update again.
+            path = f"{self.state_dir}/reached/batch_id={batch_id}"
+            batch.where(F.size("days") >= self.min_days).select("category", "uid").write.mode("overwrite").parquet(path)
+            reached = spark.read.schema(PAIRS_SCHEMA).parquet(path)
+            # A merge join sends no pairs through the driver, as a broadcast in every batch would.
+            known = self.pairs.before(spark, batch_id).hint("merge")
+            self.pairs.write(reached.join(known, ["category", "uid"], "left_anti"), batch_id)
+            added = self.pairs.of(spark, batch_id).select("category", F.lit(1).cast("bigint").alias("users"))
             total = added.union(self._snapshot(spark, batch_id - 1)).groupBy("category").agg(F.sum("users").alias("users"))
             # A new snapshot per batch: readers never see a table half rewritten.
             _write_batch(total.coalesce(1), self.audience_path, batch_id)
 
-        return _start(day_sets, self.state_dir, process, "update", once)
+        with _shuffle_partitions(clicks.sparkSession, self.state_partitions):
+            return _start(day_sets, self.state_dir, process, "update", once)
 
     def _snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The audience written by one batch; empty where there was none yet."""
