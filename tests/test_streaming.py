@@ -221,6 +221,14 @@ def test_hourly_users_count_once_across_batches_and_restarts(spark, rules, tmp_p
     assert {(r.window_start, r.category): r.users for r in rows} == expected and len(rows) == len(expected)
 
 
+def test_hourly_users_take_few_jobs_for_each_batch(spark, rules, tmp_path):
+    _land(spark, str(tmp_path / "landing"), _deliveries(), range(5))
+    query = HourlyUsersStream(str(tmp_path / "state")).start(landed_click_files(spark, str(tmp_path / "landing"), 1), rules)
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))
+    assert 0 < len(jobs) <= 15 * 5
+
+
 def test_incremental_state_merges_and_reapplies_safely(spark, rules, tmp_path):
     files = _deliveries()
     state = AudienceState(spark, str(tmp_path / "state"), rules)

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -203,7 +204,7 @@ class RejectionStream:
         return f"{self.state_dir}/quarantine"
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, tz: str = "UTC", once: bool = True) -> StreamingQuery:
-        rejected = audit_clicks(clicks, rule_set, tz)
+        rejected = audit_clicks(clicks, _resolved_once(rule_set, self.state_dir), tz)
         writer = (
             rejected.writeStream.format("parquet")
             .outputMode("append")
@@ -256,45 +257,48 @@ class HourlyClicksStream:
         return spark.read.schema(OPEN_SCHEMA).parquet(path)
 
     def start(self, clicks: DataFrame, rule_set: RuleSet, once: bool = True) -> StreamingQuery:
-        visits = category_visits(clicks, rule_set, "UTC", extra=("ts_seconds", "file_time")).select(*self.columns)
+        rules = _resolved_once(rule_set, self.state_dir)
+        visits = category_visits(clicks, rules, "UTC", extra=("ts_seconds", "file_time")).select(*self.columns)
 
         def process(batch: DataFrame, batch_id: int) -> None:
             left_open = self._left_open(batch.sparkSession, batch_id - 1)
             prior = left_open.agg(F.max("max_ts")).first()[0]
             batch = batch.persist()
             try:
-                newest = batch.agg(F.max("ts_seconds")).first()[0]
-                newest = max((t for t in (prior, newest) if t is not None), default=None)
+                marks, oldest, newest = self._marks(batch, prior)
                 if newest is None:
                     return
-                kept = self._kept(batch, prior).withColumn("window_start", hour_start(F.col("ts_seconds")))
-                merged = self._added(kept, batch_id).union(left_open).groupBy("window_start", "category").agg(
-                    F.sum("total").cast("bigint").alias("total"), F.max("max_ts").alias("max_ts")
+                in_time = F.col("watermark").isNull() | (F.col("ts_seconds") >= F.col("watermark"))
+                kept = batch.join(F.broadcast(marks), "file_name").where(in_time)
+                kept = kept.withColumn("window_start", hour_start(F.col("ts_seconds")))
+                added = self._added(kept, batch_id, oldest, newest)
+                merged = added.union(left_open.select(*added.columns)).groupBy("window_start", "category").agg(
+                    F.sum("total").cast("bigint").alias("total")
                 )
                 is_open = F.unix_seconds("window_start") + 3600 > newest - self.delay_seconds
-                _write_batch(merged.withColumn("open", is_open), self.windows_path, batch_id, "open")
+                merged = merged.withColumn("max_ts", F.lit(newest).cast("bigint")).withColumn("open", is_open)
+                _write_batch(merged, self.windows_path, batch_id, "open")
             finally:
                 batch.unpersist()
 
         return _start(visits, self.state_dir, process, "append", once)
 
-    def _added(self, kept: DataFrame, batch_id: int) -> DataFrame:
-        """What a batch's kept visits add to their windows, in the columns of OPEN_SCHEMA."""
-        return kept.groupBy("window_start", "category").agg(
-            F.count(F.lit(1)).alias("total"), F.max("ts_seconds").alias("max_ts")
-        )
-
-    def _kept(self, batch: DataFrame, prior: int | None) -> DataFrame:
-        """Visits at or after the watermark of their file; ``prior`` is the newest time of earlier batches."""
-        per_file = batch.groupBy("file_time", "file_name").agg(F.max("ts_seconds").alias("file_max"))
-        # One row per file of this batch, so an unpartitioned running window is small.
-        before = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.max("file_max").over(before)
-        if prior is not None:
-            earlier = F.greatest(earlier, F.lit(prior))
-        marks = per_file.select("file_name", (earlier - self.delay_seconds).alias("watermark"))
-        in_time = F.col("watermark").isNull() | (F.col("ts_seconds") >= F.col("watermark"))
-        return batch.join(F.broadcast(marks), "file_name").where(in_time)
+    def _added(self, kept: DataFrame, batch_id: int, oldest: int | None, newest: int) -> DataFrame:
+        """``window_start, category, total``: what a batch's kept visits, none before ``oldest``, add to their windows."""
+        return kept.groupBy("window_start", "category").agg(F.count(F.lit(1)).alias("total"))
+
+    def _marks(self, batch: DataFrame, prior: int | None) -> tuple[DataFrame, int | None, int | None]:
+        """Each file's watermark, the batch's oldest visit and the newest one so far; ``prior`` is that of earlier batches."""
+        per_file = batch.groupBy("file_time", "file_name").agg(F.min("ts_seconds").alias("oldest"), F.max("ts_seconds").alias("newest"))
+        # One row per file of this batch. As a local table it costs no further job where it is joined.
+        files = sorted(per_file.collect(), key=lambda row: (row["file_time"], row["file_name"]))
+        names, marks, newest = [], [], prior
+        for row in files:
+            names.append(row["file_name"])
+            marks.append(None if newest is None else newest - self.delay_seconds)
+            newest = row["newest"] if newest is None else max(newest, row["newest"])
+        table = pa.table({"file_name": pa.array(names, pa.string()), "watermark": pa.array(marks, pa.int64())})
+        return batch.sparkSession.createDataFrame(table), min((row["oldest"] for row in files), default=None), newest
 
     def windows(self, spark: SparkSession) -> DataFrame:
         """``window_start, category`` and the total over all kept visits so far: closed windows and those still open."""
@@ -329,17 +333,15 @@ class HourlyUsersStream(HourlyClicksStream):
     def members(self) -> BatchHistory:
         return BatchHistory(f"{self.state_dir}/members", MEMBER_SCHEMA)
 
-    def _added(self, kept: DataFrame, batch_id: int) -> DataFrame:
+    def _added(self, kept: DataFrame, batch_id: int, oldest: int | None, newest: int) -> DataFrame:
         keys = ["window_start", "category", "uid"]
-        seen = kept.groupBy(*keys).agg(F.max("ts_seconds").alias("max_ts"))
-        first, last = kept.agg(F.min("ts_seconds"), F.max("ts_seconds")).first()
-        newest = F.lit(last).cast("bigint")
-        hours = F.col("window_start").between(hour_start(F.lit(first).cast("bigint")), hour_start(newest))
-        members = self.members.before(kept.sparkSession, batch_id).where(hours)
-        seen = seen.join(members.withColumn("_known", F.lit(1)), keys, "left")
+        members = self.members.before(kept.sparkSession, batch_id)
+        if oldest is not None:
+            members = members.where(F.col("window_start") >= hour_start(F.lit(oldest).cast("bigint")))
+        # A merge join sends no members through the driver, as a broadcast in every batch would.
+        new = kept.select(*keys).distinct().join(members.hint("merge"), keys, "left_anti")
         # Visits this far behind the newest one are dropped from now on.
-        still_open = newest.isNull() | (F.unix_seconds("window_start") + 3600 > newest - self.delay_seconds)
-        self.members.write(seen.where(F.col("_known").isNull()).select(*keys), batch_id, still_open)
-        return seen.groupBy("window_start", "category").agg(
-            F.count_if(F.col("_known").isNull()).alias("total"), F.max("max_ts").alias("max_ts")
-        )
+        still_open = F.unix_seconds("window_start") + 3600 > newest - self.delay_seconds
+        self.members.write(new, batch_id, still_open)
+        # Counted from what was written, so that batch and members are compared once.
+        return super()._added(self.members.of(kept.sparkSession, batch_id), batch_id, oldest, newest)
